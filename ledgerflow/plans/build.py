@@ -21,7 +21,7 @@ from ledgerflow.operators.quality import DECLARED_RULES, quality_report
 from ledgerflow.operators.staging import split_events
 from ledgerflow.operators.summary import summarize_users, user_revenue
 from ledgerflow.sources.environments import Env
-from ledgerflow.sources.store import TableStore, qualified
+from ledgerflow.sources.store import TableStore
 
 # Layer schemas and relation names of the project.
 SEED_LAYER, STAGING_LAYER, MART_LAYER, QUARANTINE_LAYER = "seeds", "staging", "marts", "quarantine"
@@ -51,7 +51,7 @@ class Layers:
         return self.store.point(*self.where(layer), name, path)
 
     def name_of(self, layer: str, name: str) -> str:
-        return qualified(*self.where(layer), name)
+        return self.store.name(*self.where(layer), name)
 
 
 def staging_view_sql(source_name: str) -> str:

@@ -53,8 +53,14 @@ def _path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def _layers(spark: SparkSession, env: Env, label: str, store: TableStore | None = None) -> B.Layers:
-    return B.Layers(env, store or TableStore(spark, run_folder(spark, label)))
+def _store(spark: SparkSession, label: str) -> TableStore:
+    """A fresh warehouse for one run: its own folder and its own catalog namespaces."""
+    folder = run_folder(spark, label)
+    return TableStore(spark, folder, warehouse=folder.rsplit("/", 1)[-1].replace("-", "_"))
+
+
+def _layers(spark: SparkSession, env: Env, label: str) -> B.Layers:
+    return B.Layers(env, _store(spark, label))
 
 
 def _summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,7 +249,7 @@ def trim_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _prod_and_review(spark: SparkSession, folder: str, label: str) -> tuple[B.Layers, B.Layers]:
-    store = TableStore(spark, run_folder(spark, label))
+    store = _store(spark, label)
     prod, review = B.Layers(PRODUCTION, store), B.Layers(REVIEW, store)
     _adopt_target(prod, folder)
     return prod, review
@@ -263,7 +269,7 @@ def table_clone(spark: SparkSession, folder: str) -> DataFrame:
 
 def sandbox_clone_trim(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the stored mart to review and rewind it; one report row."""
-    store = TableStore(spark, run_folder(spark, "sandbox"))
+    store = _store(spark, "sandbox")
     prod, review = B.Layers(PRODUCTION, store), B.Layers(REVIEW, store)
     prod.point(B.MART_LAYER, "revenue_target", _path(folder, "revenue_target"))
     pair = _mart_pair(prod, review, "revenue_target")
@@ -291,7 +297,7 @@ def env_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_scan(spark: SparkSession, folder: str) -> DataFrame:
     """raw_events read from the review environment's own source namespace."""
-    store = TableStore(spark, run_folder(spark, "source"))
+    store = _store(spark, "source")
     for env in (PRODUCTION, REVIEW):
         B.Layers(env, store).point(B.SEED_LAYER, B.RAW, _path(folder, "raw_events"))
     return B.read_source(B.Layers(REVIEW, store))

@@ -20,38 +20,52 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 
-def namespace(database: str, schema: str) -> str:
-    return f"{database}__{schema}".lower()
+def namespace(database: str, schema: str, warehouse: str = "") -> str:
+    """Catalog namespace of ``database.schema``, inside ``warehouse`` when given."""
+    base = f"{database}__{schema}".lower()
+    return f"{warehouse.lower()}__{base}" if warehouse else base
 
 
-def qualified(database: str, schema: str, name: str) -> str:
-    return f"`{namespace(database, schema)}`.`{name.lower()}`"
+def qualified(database: str, schema: str, name: str, warehouse: str = "") -> str:
+    return f"`{namespace(database, schema, warehouse)}`.`{name.lower()}`"
 
 
 @dataclass(frozen=True)
 class TableStore:
-    """Catalog names over versioned folders under ``root``."""
+    """Catalog names over versioned folders under ``root``.
+
+    ``warehouse`` prefixes every namespace, so separate warehouses (for
+    example one per test run) can share a session without seeing each
+    other's tables.
+    """
 
     spark: SparkSession
     root: str
+    warehouse: str = ""
+
+    def ns(self, database: str, schema: str) -> str:
+        return namespace(database, schema, self.warehouse)
+
+    def name(self, database: str, schema: str, name: str) -> str:
+        return qualified(database, schema, name, self.warehouse)
 
     def _folder(self, database: str, schema: str, name: str) -> str:
-        return f"{self.root}/{namespace(database, schema)}/{name.lower()}/v-{uuid.uuid4().hex}"
+        return f"{self.root}/{self.ns(database, schema)}/{name.lower()}/v-{uuid.uuid4().hex}"
 
     def ensure_namespace(self, database: str, schema: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace(database, schema)}`")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.ns(database, schema)}`")
 
     def exists(self, database: str, schema: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{namespace(database, schema)}.{name.lower()}")
+        return self.spark.catalog.tableExists(f"{self.ns(database, schema)}.{name.lower()}")
 
     def table(self, database: str, schema: str, name: str) -> DataFrame:
-        return self.spark.table(qualified(database, schema, name))
+        return self.spark.table(self.name(database, schema, name))
 
     def point(self, database: str, schema: str, name: str, path: str) -> DataFrame:
         """Make ``name`` read the Parquet data at ``path`` (an existing folder or file)."""
         self.ensure_namespace(database, schema)
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {qualified(database, schema, name)} AS SELECT * FROM parquet.`{path}`"
+            f"CREATE OR REPLACE VIEW {self.name(database, schema, name)} AS SELECT * FROM parquet.`{path}`"
         )
         return self.table(database, schema, name)
 
@@ -64,7 +78,7 @@ class TableStore:
     def publish_view(self, database: str, schema: str, name: str, select_sql: str) -> DataFrame:
         """Store a query as a view; it is evaluated on every read."""
         self.ensure_namespace(database, schema)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, schema, name)} AS {select_sql}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(database, schema, name)} AS {select_sql}")
         return self.table(database, schema, name)
 
     def columns(self, database: str, schema: str, name: str) -> list[str]:
