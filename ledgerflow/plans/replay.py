@@ -83,13 +83,6 @@ def _mart_rows(df: DataFrame, day: Column) -> DataFrame:
     )
 
 
-def _in_days(events: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    # A range on the arrival time itself, so Parquet statistics can skip row groups.
-    lo = F.lit(first).cast("timestamp_ntz")
-    hi = F.lit(last + dt.timedelta(days=1)).cast("timestamp_ntz")
-    return events.where((F.col("ingested_at") >= lo) & (F.col("ingested_at") < hi))
-
-
 def step_delta(partials: DataFrame, totals: DataFrame, mart: DataFrame, first: dt.date) -> DataFrame:
     """Rows written by the daily refreshes of one step, starting on ``first``.
 
@@ -132,6 +125,7 @@ def _progress(spark: SparkSession, folder: str):
 
 
 def _commit(spark: SparkSession, folder: str, step: int, first: dt.date, last: dt.date, mart: DataFrame, totals: DataFrame):
+    """Write the step's mart and totals, then record the step as done."""
     mart_path = f"{folder}/mart/step-{step:05d}"
     totals_path = f"{folder}/totals/step-{step:05d}"
     mart.write.mode("overwrite").parquet(mart_path)
@@ -140,33 +134,43 @@ def _commit(spark: SparkSession, folder: str, step: int, first: dt.date, last: d
     spark.createDataFrame(row, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/progress")
 
 
-def replay_daily(spark: SparkSession, raw: DataFrame, folder: str, days_per_step: int = 31) -> DataFrame:
+def _day_slice(partials: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    return partials.where(F.col("day").between(F.lit(first), F.lit(last)))
+
+
+def replay_daily(spark: SparkSession, raw: DataFrame, folder: str, days_per_step: int = 92) -> DataFrame:
     """Final mart of the daily incremental refresh over every ingestion day.
 
     ``folder`` holds the replay's state; rerunning with the same folder
-    resumes after the last completed day.
+    resumes after the last completed day.  The raw events are read once,
+    into per-(user, ingestion day) partials stored in ``folder``; each step
+    reads only its days of that much smaller table.
     """
-    span = raw.agg(F.min(F.to_date("ingested_at")).alias("lo"), F.max(F.to_date("ingested_at")).alias("hi")).first()
-    if span["lo"] is None:
-        raise ValueError("no events to replay")
-    first_day, last_day = span["lo"], span["hi"]
-    events = stage_valid(raw, keep=("ingested_at",))
+    partials_path = f"{folder}/partials"
     done = _progress(spark, folder)
     if done is None:
-        day_one = _partials(_in_days(events, first_day, first_day))
-        totals = _merge(day_one, ["user_id"])
-        mart = _mart_rows(totals, F.lit(first_day))
-        _commit(spark, folder, 0, first_day, first_day, mart, totals)
+        events = stage_valid(raw, keep=("ingested_at",))
+        # Every ingestion day counts, even one whose rows are all unreadable.
+        span = raw.agg(F.min(F.to_date("ingested_at")).alias("lo")).first()
+        if span["lo"] is None:
+            raise ValueError("no events to replay")
+        _partials(events).write.mode("overwrite").parquet(partials_path)
+        partials = spark.read.parquet(partials_path)
+        first_day = span["lo"]
+        totals = _merge(_day_slice(partials, first_day, first_day), ["user_id"])
+        _commit(spark, folder, 0, first_day, first_day, _mart_rows(totals, F.lit(first_day)), totals)
         done = _progress(spark, folder)
+    partials = spark.read.parquet(partials_path)
+    last_day = raw.agg(F.max(F.to_date("ingested_at"))).first()[0]
     while done["last_day"] < last_day:
         start = done["last_day"] + dt.timedelta(days=1)
         end = min(last_day, start + dt.timedelta(days=days_per_step - 1))
         mart = spark.read.parquet(done["mart_path"])
         totals = spark.read.parquet(done["totals_path"])
-        partials = _partials(_in_days(events, start, end))
-        delta = step_delta(partials, totals, mart, start)
+        step = _day_slice(partials, start, end)
+        delta = step_delta(step, totals, mart, start)
         new_mart = upsert(mart, delta, ["user_id"])
-        new_totals = _merge(totals.unionByName(partials.drop("day")), ["user_id"])
+        new_totals = _merge(totals.unionByName(step.drop("day")), ["user_id"])
         _commit(spark, folder, done["step"] + 1, start, end, new_mart, new_totals)
         done = _progress(spark, folder)
     return spark.read.parquet(done["mart_path"])
