@@ -31,7 +31,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -114,14 +113,11 @@ def step_delta(partials: DataFrame, totals: DataFrame, mart: DataFrame, first: d
 
 
 def _progress(spark: SparkSession, folder: str):
+    """The last completed step, or None before the first one."""
     path = f"{folder}/progress"
-    try:
-        rows = spark.read.schema(PROGRESS_SCHEMA).parquet(path)
-        return rows.orderBy(F.col("step").desc()).first()
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+    # Appending no rows creates the progress table if needed and changes nothing otherwise.
+    spark.createDataFrame([], PROGRESS_SCHEMA).write.mode("append").parquet(path)
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(path).orderBy(F.col("step").desc()).first()
 
 
 def _commit(spark: SparkSession, folder: str, step: int, first: dt.date, last: dt.date, mart: DataFrame, totals: DataFrame):
@@ -138,30 +134,38 @@ def _day_slice(partials: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     return partials.where(F.col("day").between(F.lit(first), F.lit(last)))
 
 
+def _stored_partials(spark: SparkSession, raw: DataFrame, folder: str, first: dt.date) -> DataFrame:
+    """Partials of every day from ``first`` on, written once per call and read back."""
+    path = f"{folder}/partials/from-{first.isoformat()}"
+    events = stage_valid(raw, keep=("ingested_at",))
+    since = events.where(F.col("ingested_at") >= F.lit(first).cast("timestamp_ntz"))
+    _partials(since).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def replay_daily(spark: SparkSession, raw: DataFrame, folder: str, days_per_step: int = 92) -> DataFrame:
     """Final mart of the daily incremental refresh over every ingestion day.
 
     ``folder`` holds the replay's state; rerunning with the same folder
-    resumes after the last completed day.  The raw events are read once,
-    into per-(user, ingestion day) partials stored in ``folder``; each step
-    reads only its days of that much smaller table.
+    resumes after the last completed day and replays only later arrivals.
+    The raw events are read once per call, into per-(user, ingestion day)
+    partials of the days still to replay; each step reads only its days of
+    that much smaller table.
     """
-    partials_path = f"{folder}/partials"
+    span = raw.agg(F.min(F.to_date("ingested_at")).alias("lo"), F.max(F.to_date("ingested_at")).alias("hi")).first()
+    if span["lo"] is None:
+        raise ValueError("no events to replay")
+    last_day = span["hi"]
     done = _progress(spark, folder)
     if done is None:
-        events = stage_valid(raw, keep=("ingested_at",))
         # Every ingestion day counts, even one whose rows are all unreadable.
-        span = raw.agg(F.min(F.to_date("ingested_at")).alias("lo")).first()
-        if span["lo"] is None:
-            raise ValueError("no events to replay")
-        _partials(events).write.mode("overwrite").parquet(partials_path)
-        partials = spark.read.parquet(partials_path)
         first_day = span["lo"]
+        partials = _stored_partials(spark, raw, folder, first_day)
         totals = _merge(_day_slice(partials, first_day, first_day), ["user_id"])
         _commit(spark, folder, 0, first_day, first_day, _mart_rows(totals, F.lit(first_day)), totals)
         done = _progress(spark, folder)
-    partials = spark.read.parquet(partials_path)
-    last_day = raw.agg(F.max(F.to_date("ingested_at"))).first()[0]
+    elif done["last_day"] < last_day:
+        partials = _stored_partials(spark, raw, folder, done["last_day"] + dt.timedelta(days=1))
     while done["last_day"] < last_day:
         start = done["last_day"] + dt.timedelta(days=1)
         end = min(last_day, start + dt.timedelta(days=days_per_step - 1))
