@@ -437,6 +437,24 @@ fct_user_revenue AS (SELECT *, {RUN_AT_SQL} AS refreshed_at FROM summary),
 report AS ({' UNION ALL '.join(_RULE_PARTS)})
 SELECT relation, column_name, rule, failures, failures = 0 AS passed FROM report"""
 
+GATED_LAYER_STATUS = f"""
+WITH failing AS (
+    SELECT relation, count(*) FILTER (WHERE NOT passed) AS n FROM ({DECLARED_RULE_FAILURES}) GROUP BY relation
+),
+layers AS (
+    SELECT (SELECT n FROM failing WHERE relation = 'raw_events') AS src,
+           (SELECT n FROM failing WHERE relation = 'stg_events') AS stg,
+           (SELECT sum(n) FROM failing WHERE relation IN ('int_user_event_summary', 'fct_user_revenue')) AS mart
+)
+SELECT 'source' AS layer, CASE WHEN src > 0 THEN 'failed' ELSE 'passed' END AS status, CAST(src AS BIGINT) AS failed_checks
+FROM layers
+UNION ALL
+SELECT 'staging', CASE WHEN src > 0 THEN 'skipped' WHEN stg > 0 THEN 'failed' ELSE 'passed' END,
+       CAST(CASE WHEN src > 0 THEN NULL ELSE stg END AS BIGINT) FROM layers
+UNION ALL
+SELECT 'mart', CASE WHEN src > 0 OR stg > 0 THEN 'skipped' WHEN mart > 0 THEN 'failed' ELSE 'passed' END,
+       CAST(CASE WHEN src > 0 OR stg > 0 THEN NULL ELSE mart END AS BIGINT) FROM layers"""
+
 # Query name -> reference SQL, for the jobs whose result SQL states exactly.
 EXPECTED = {
     "user_event_summary": USER_EVENT_SUMMARY,
@@ -484,4 +502,5 @@ EXPECTED = {
     "publish_staging_view": STAGED_READABLE_EVENTS,
     "env_publish": LAYERS_PUBLISHED_FOR_REVIEW,
     "quality_report": DECLARED_RULE_FAILURES,
+    "gated_build": GATED_LAYER_STATUS,
 }
