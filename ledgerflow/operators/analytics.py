@@ -189,6 +189,40 @@ def quarantine_by_file(raw: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_trend(raw: DataFrame) -> DataFrame:
+    """Unreadable rows per reason and arrival week, with the week's share.
+
+    Weeks start on Monday of the ingestion date.  ``week_rows`` counts every
+    row that arrived that week, readable or not, so ``share`` shows whether
+    landing quality gets better or worse over time.  Weeks and reasons
+    without a quarantined row have no row.  The grouped aggregate is
+    partial in the scan tasks; the per-week total is a window over the
+    already reduced (week, reason) rows.
+    """
+    tagged = with_reason(raw).select(
+        "reason",
+        F.trunc(F.to_date("ingested_at"), "week").alias("week_start"),
+        "source_file",
+    )
+    per = tagged.groupBy("week_start", "reason").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("source_file").alias("files"),
+    )
+    week = Window.partitionBy("week_start")
+    return (
+        per.withColumn("week_rows", F.sum("rows").over(week))
+        .where(F.col("reason").isNotNull())
+        .select(
+            "reason",
+            "week_start",
+            "rows",
+            "files",
+            "week_rows",
+            (F.col("rows") / F.col("week_rows")).alias("share"),
+        )
+    )
+
+
 def user_revenue_completed_only(raw: DataFrame) -> DataFrame:
     """Per-user summary over readable rows whose status is exactly ``completed``."""
     staged = stage_valid(raw).where(F.col("status") == "completed")

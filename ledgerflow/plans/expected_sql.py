@@ -207,6 +207,17 @@ SELECT source_file, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT id) AS
        min(ingested_at) AS min_ingested_at, max(ingested_at) AS max_ingested_at
 FROM tagged GROUP BY source_file"""
 
+QUARANTINED_ROWS_PER_REASON_AND_WEEK = f"""
+WITH tagged AS (SELECT *, {_REASON} AS reason,
+                       CAST(date_trunc('week', CAST(ingested_at AS DATE)) AS DATE) AS week_start
+                FROM raw_events),
+per AS (SELECT week_start, reason, CAST(count(*) AS BIGINT) AS rows,
+               CAST(count(DISTINCT source_file) AS BIGINT) AS files
+        FROM tagged GROUP BY week_start, reason),
+weeks AS (SELECT week_start, CAST(sum(rows) AS BIGINT) AS week_rows FROM per GROUP BY week_start)
+SELECT reason, week_start, rows, files, week_rows, rows / week_rows AS share
+FROM per JOIN weeks USING (week_start) WHERE reason IS NOT NULL"""
+
 INCONSISTENT_STORED_NET = """
 SELECT user_id, gross_revenue, total_refunds, net_revenue, gross_revenue - total_refunds AS expected_net
 FROM revenue_target
@@ -479,6 +490,7 @@ EXPECTED = {
     "event_type_variants": EVENT_TYPE_SPELLINGS,
     "user_id_variants": USER_ID_SPELLINGS,
     "quarantine_by_file": ROWS_PER_LANDING_FILE,
+    "quarantine_trend": QUARANTINED_ROWS_PER_REASON_AND_WEEK,
     "stored_mart_consistency": INCONSISTENT_STORED_NET,
     "target_source_reconciliation": STORED_VERSUS_SOURCE,
     "users_absent_from_source": STORED_USERS_WITHOUT_EVENTS,

@@ -360,6 +360,10 @@ def quarantine_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return A.quarantine_by_file(_raw(spark, folder))
 
 
+def quarantine_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return A.quarantine_trend(_raw(spark, folder))
+
+
 def user_revenue_as_of_month_end(spark: SparkSession, folder: str) -> DataFrame:
     return A.user_revenue_as_of(_raw(spark, folder))
 
