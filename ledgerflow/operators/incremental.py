@@ -43,6 +43,30 @@ def newer_than(df: DataFrame, target: DataFrame, ts_col: str) -> DataFrame:
     return df.where(F.col(ts_col) > mark_value(target, ts_col))
 
 
+def touched_keys(events: DataFrame, target: DataFrame, keys: Sequence[str], event_ts: str, mark_ts: str) -> DataFrame:
+    """Distinct keys of the events strictly newer than the target's mark.
+
+    A NULL key is a key like any other here.  Only the new events are
+    shuffled, so the result is as small as the change since the last run.
+    """
+    return events.where(F.col(event_ts) > mark_value(target, mark_ts)).select(*keys).distinct()
+
+
+def restrict_to(events: DataFrame, keys_df: DataFrame, keys: Sequence[str], broadcast: bool = False) -> DataFrame:
+    """Events whose key occurs in ``keys_df``; a NULL key matches a NULL key.
+
+    With ``broadcast`` the keys are shipped to every scan task and the
+    events are filtered where they are read, so no event row is shuffled;
+    the caller checks that the keys are small enough.
+    """
+    right = F.broadcast(keys_df) if broadcast else keys_df
+    left, right = events.alias("_events"), right.alias("_keys")
+    cond = F.col(f"_events.{keys[0]}").eqNullSafe(F.col(f"_keys.{keys[0]}"))
+    for k in keys[1:]:
+        cond = cond & F.col(f"_events.{k}").eqNullSafe(F.col(f"_keys.{k}"))
+    return left.join(right, cond, "left_semi").select(*[F.col(f"_events.{c}").alias(c) for c in events.columns])
+
+
 def sync_columns(target: DataFrame, schema: StructType) -> DataFrame:
     """Stored rows in ``schema``: new columns NULL, removed ones dropped, types cast.
 
@@ -91,6 +115,7 @@ def refresh(
     keys: Sequence[str],
     ts_col: str,
     full_refresh: bool = False,
+    stage_delta: bool = False,
 ) -> DataFrame:
     """Next state of an incremental table.
 
@@ -98,9 +123,16 @@ def refresh(
     the new table.  Otherwise the high-water filter, schema sync and upsert
     run in that order, as one plan.  An existing but empty target stays
     empty (its mark is NULL); a full refresh recovers it.
+
+    The upsert reads the delta twice (its keys and its rows).  With
+    ``stage_delta`` the delta is written once to the checkpoint folder, so
+    the candidate, usually a scan and aggregate of the whole history, is
+    computed once; the delta itself is only the change since the last run.
     """
     if target is None or full_refresh:
         return candidate
     delta = newer_than(candidate, target, ts_col)
+    if stage_delta:
+        delta = delta.checkpoint()
     synced = sync_columns(target, candidate.schema)
     return upsert(synced, delta, keys)

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.parsing import staged_select_sql, valid_sql
-from ledgerflow.operators.incremental import refresh
+from ledgerflow.operators.incremental import refresh, restrict_to, sync_columns, touched_keys, upsert
 from ledgerflow.operators.quality import DECLARED_RULES, quality_report
 from ledgerflow.operators.staging import split_events
 from ledgerflow.operators.summary import summarize_users, user_revenue
+from ledgerflow.session import work_root
 from ledgerflow.sources.environments import Env
 from ledgerflow.sources.store import TableStore
 
@@ -86,11 +87,50 @@ def refresh_user_revenue(
     raw: DataFrame, layers: Layers, run_at: dt.datetime | None = None, full_refresh: bool = False
 ) -> DataFrame:
     """Incremental refresh of the stored mart (full build when it does not exist yet)."""
+    work_root(layers.store.spark)
     staged, bad = split_events(raw)
     layers.publish_table(bad, QUARANTINE_LAYER, RAW)
     candidate = user_revenue(summarize_users(staged), run_at)
     target = layers.table(MART_LAYER, MART) if layers.exists(MART_LAYER, MART) else None
-    new = refresh(candidate, target, ["user_id"], "last_event_at", full_refresh=full_refresh)
+    new = refresh(candidate, target, ["user_id"], "last_event_at", full_refresh=full_refresh, stage_delta=True)
+    return layers.publish_table(new, MART_LAYER, MART)
+
+
+# Touched users up to which they are broadcast to the scan tasks (about 100 MB of keys).
+MAX_BROADCAST_USERS = 2_000_000
+
+
+def refresh_touched_user_revenue(
+    raw: DataFrame, layers: Layers, run_at: dt.datetime | None = None, max_broadcast_users: int = MAX_BROADCAST_USERS
+) -> DataFrame:
+    """Incremental refresh that summarizes only the users with an event past the mark.
+
+    A user's latest event time beats the mark exactly when one of the
+    user's events does, so summarizing the whole history of just those
+    users yields the same delta, and the same new mart, as
+    :func:`refresh_user_revenue`.  The touched users are found from the new
+    events alone and written to the work folder once.  When there are at
+    most ``max_broadcast_users`` of them they are broadcast, history rows of
+    every other user are dropped in the scan tasks, and only the touched
+    users are aggregated and shuffled.  Beyond that bound the full
+    candidate summary with the high-water filter runs instead; both give
+    the same rows.  The touched path reads the history twice, which pays
+    off when most users have had no event since the last run.
+    """
+    work_root(layers.store.spark)
+    staged, bad = split_events(raw)
+    layers.publish_table(bad, QUARANTINE_LAYER, RAW)
+    if not layers.exists(MART_LAYER, MART):
+        return layers.publish_table(user_revenue(summarize_users(staged), run_at), MART_LAYER, MART)
+    target = layers.table(MART_LAYER, MART)
+    touched = touched_keys(staged, target, ["user_id"], "updated_at", "last_event_at").checkpoint()
+    if touched.count() > max_broadcast_users:
+        candidate = user_revenue(summarize_users(staged), run_at)
+        new = refresh(candidate, target, ["user_id"], "last_event_at", stage_delta=True)
+    else:
+        history = restrict_to(staged, touched, ["user_id"], broadcast=True)
+        delta = user_revenue(summarize_users(history), run_at).checkpoint()
+        new = upsert(sync_columns(target, delta.schema), delta, ["user_id"])
     return layers.publish_table(new, MART_LAYER, MART)
 
 

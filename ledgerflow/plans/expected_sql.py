@@ -503,6 +503,7 @@ EXPECTED = {
     "trim_audit": STORED_TRIM_COUNTS,
     "sandbox_clone_trim": SANDBOX_COPY_REPORT,
     "incremental_refresh_user_revenue": REFRESHED_STORED_MART,
+    "refresh_affected_users_only": REFRESHED_STORED_MART,
     "sandbox_rehearsal": REFRESHED_REWOUND_COPY,
     "stale_after_refresh": STALE_STORED_USERS,
     "review_env_flags": ENVIRONMENT_FLAGS,

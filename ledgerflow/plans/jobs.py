@@ -145,6 +145,13 @@ def incremental_refresh_user_revenue(spark: SparkSession, folder: str) -> DataFr
     return B.refresh_user_revenue(_raw(spark, folder), layers, RUN_AT)
 
 
+def refresh_affected_users_only(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored mart refreshed by summarizing only users with an event past its mark."""
+    layers = _layers(spark, PRODUCTION, "touched")
+    _adopt_target(layers, folder)
+    return B.refresh_touched_user_revenue(_raw(spark, folder), layers, RUN_AT)
+
+
 def replay_daily_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Final mart of the daily incremental refresh replayed over every ingestion day."""
     state = run_folder(spark, "replay")

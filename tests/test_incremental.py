@@ -5,6 +5,10 @@ from pyspark.errors import PySparkException
 
 from ledgerflow.operators.incremental import high_water_mark, refresh, sync_columns, upsert
 from ledgerflow.operators.summary import user_revenue_mart
+from ledgerflow.plans import build as B
+from ledgerflow.session import run_folder
+from ledgerflow.sources.environments import Env
+from ledgerflow.sources.store import TableStore
 from rows import by_user, raw_rows
 
 
@@ -74,3 +78,44 @@ def test_schema_sync_adds_drops_and_casts(spark):
     got = upsert(sync_columns(target, delta.schema), delta, ["k"])
     assert got.schema == delta.schema
     assert sorted(tuple(r) for r in got.collect()) == [("a", 1, None), ("b", 5, 0.5), ("c", 6, 1.5)]
+
+
+def _layers(spark, label):
+    folder = run_folder(spark, label)
+    return B.Layers(Env("prod", "analytics", "dbt_prod"), TableStore(spark, folder, warehouse="r" + folder.rsplit("-", 1)[-1]))
+
+
+@pytest.mark.parametrize("bound", [0, 1000])
+def test_touched_user_refresh_equals_the_full_candidate_refresh(spark, bound):
+    first = [
+        _purchase(1, "a", 10, 5),
+        _purchase(2, "b", 20, 6),
+        (str(3), "purchase", None, "5", "completed", "2024-03-04 00:00:00"),
+        _purchase(4, "c", 1, 2),
+    ]
+    # Later arrivals: a late event for c (before the mark, so missed), a new
+    # event for b, a new user d, a NULL user past the mark, an unreadable row.
+    later = [
+        _purchase(5, "c", 2, 1),
+        _purchase(6, "b", 3, 9),
+        _purchase(7, "d", 4, 8),
+        (str(8), "refund", None, "1", "completed", "2024-03-10 00:00:00"),
+        ("x", "purchase", "a", "1", "completed", "2024-03-11 00:00:00"),
+    ]
+    run_at = dt.datetime(2024, 4, 2, tzinfo=dt.timezone.utc)
+    results = []
+    for plan in ("full", "touched"):
+        layers = _layers(spark, f"touched-{plan}")
+        B.refresh_user_revenue(raw_rows(spark, first), layers, dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc))
+        raw = raw_rows(spark, first + later)
+        if plan == "full":
+            new = B.refresh_user_revenue(raw, layers, run_at)
+        else:
+            new = B.refresh_touched_user_revenue(raw, layers, run_at, max_broadcast_users=bound)
+        results.append(sorted((tuple(r) for r in new.collect()), key=lambda t: (t[0] is None, t[0] or "", t[3] or 0)))
+    full, touched = results
+    assert touched == full
+    users = [r[0] for r in full]
+    assert users.count(None) == 2 and {"a", "b", "c", "d"} <= set(users)
+    gross = {r[0]: r[3] for r in full if r[0] is not None}
+    assert gross == {"a": 10, "b": 23, "c": 1, "d": 4}
