@@ -158,6 +158,13 @@ def replay_daily_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return RP.replay_daily(spark, _raw(spark, folder), state)
 
 
+def replay_restart_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per step of the daily replay: the days it covered and the users it wrote."""
+    state = run_folder(spark, "replay")
+    RP.replay_daily(spark, _raw(spark, folder), state)
+    return RP.replay_audit(spark, state)
+
+
 def incremental_drift(spark: SparkSession, folder: str) -> DataFrame:
     state = run_folder(spark, "replay")
     replayed = RP.replay_daily(spark, _raw(spark, folder), state)

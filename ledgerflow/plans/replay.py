@@ -180,6 +180,43 @@ def replay_daily(spark: SparkSession, raw: DataFrame, folder: str, days_per_step
     return spark.read.parquet(done["mart_path"])
 
 
+def replay_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per completed replay step: its days, what its refreshes wrote, and the mart after it.
+
+    ``users_written`` counts the users whose row a refresh of the step
+    wrote (a user written on several days of the step counts once),
+    ``null_user_rows_written`` the rows added for the NULL user, and
+    ``mart_rows`` and ``mark`` describe the mart the step left behind.  A
+    resumed replay and an uninterrupted one end with the same mart and
+    write each user on the same days; this report shows where the steps
+    fell and that no completed day was replayed twice.  The stored marts of
+    all steps are read in one scan and reduced per step; a step whose mart
+    was written but not recorded as done is not reported.
+    """
+    progress = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{folder}/progress").select("step", "first_day", "last_day")
+    marts = spark.read.parquet(f"{folder}/mart/step-*").select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"/step-([0-9]+)/", 1).cast("int").alias("step"),
+        "user_id",
+        "last_event_at",
+        "refreshed_at",
+    )
+    steps = marts.join(progress, "step")
+    in_step = F.col("refreshed_at").between(_midnight_after(F.col("first_day")), _midnight_after(F.col("last_day")))
+    per_step = steps.groupBy("step").agg(
+        F.count_if(in_step & F.col("user_id").isNotNull()).alias("users_written"),
+        F.count_if(in_step & F.col("user_id").isNull()).alias("null_user_rows_written"),
+        F.count(F.lit(1)).alias("mart_rows"),
+        F.max("last_event_at").alias("mark"),
+    )
+    return progress.join(per_step, "step", "left").select(
+        "step",
+        "first_day",
+        "last_day",
+        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("users_written", "null_user_rows_written", "mart_rows")],
+        "mark",
+    )
+
+
 def _rel_differs(a: Column, b: Column, tol: float = 1e-9) -> Column:
     both = a.isNotNull() & b.isNotNull()
     gap = F.abs(a - b) > F.lit(tol) * F.greatest(F.abs(a), F.abs(b))

@@ -7,7 +7,7 @@ import pytest
 from helpers import diff_rows, rows_of
 from ledgerflow.operators.incremental import refresh
 from ledgerflow.operators.summary import user_revenue_mart
-from ledgerflow.plans.replay import drift, replay_daily
+from ledgerflow.plans.replay import drift, replay_audit, replay_daily
 from ledgerflow.session import run_folder
 from rows import raw_rows
 
@@ -79,3 +79,65 @@ def test_drift_lists_missed_users(spark):
     # After the far-future event the mark never moves again, so later events are missed.
     assert {"a", "c"} <= set(users)
     assert all(r.in_full for r in users.values())
+
+
+def _literal_day_log(spark, raw):
+    """Per ingestion day of the literal loop: (users written, NULL rows written, mart rows, mark)."""
+    days = sorted({r.ingested_at.date() for r in raw.collect()})
+    day, mart, log = days[0], None, {}
+    while day <= days[-1]:
+        nxt = day + dt.timedelta(days=1)
+        seen = raw.where(raw.ingested_at < dt.datetime.combine(nxt, dt.time()))
+        run_at = dt.datetime.combine(nxt, dt.time(), tzinfo=dt.timezone.utc)
+        new = refresh(user_revenue_mart(seen, run_at), mart, ["user_id"], "last_event_at")
+        mart = spark.createDataFrame(new.collect(), new.schema)
+        rows = mart.collect()
+        fresh = [r for r in rows if r.refreshed_at == run_at.replace(tzinfo=None)]
+        marks = [r.last_event_at for r in rows if r.last_event_at is not None]
+        log[day] = (
+            {r.user_id for r in fresh if r.user_id is not None},
+            sum(r.user_id is None for r in fresh),
+            len(rows),
+            max(marks) if marks else None,
+        )
+        day = nxt
+    return log
+
+
+def _expected_steps(log, audit):
+    want = []
+    for a in audit:
+        days = [d for d in log if a.first_day <= d <= a.last_day]
+        users = set().union(*(log[d][0] for d in days))
+        last = log[a.last_day]
+        want.append((a.step, len(users), sum(log[d][1] for d in days), last[2], last[3]))
+    return want
+
+
+@pytest.mark.parametrize("days_per_step", [1, 4])
+def test_replay_audit_matches_the_daily_loop(spark, days_per_step):
+    raw = raw_rows(spark, _events())
+    folder = run_folder(spark, "replay-audit")
+    replay_daily(spark, raw, folder, days_per_step=days_per_step)
+    audit = sorted(replay_audit(spark, folder).collect(), key=lambda r: r.step)
+    got = [(a.step, a.users_written, a.null_user_rows_written, a.mart_rows, a.mark) for a in audit]
+    assert got == _expected_steps(_literal_day_log(spark, raw), audit)
+    # Steps cover consecutive days from the first arrival to the last, once each.
+    assert audit[0].first_day == dt.date(2024, 1, 1) and audit[-1].last_day == dt.date(2024, 1, 14)
+    for prev, nxt in zip(audit, audit[1:]):
+        assert nxt.first_day == prev.last_day + dt.timedelta(days=1)
+
+
+def test_resumed_replay_audit_ends_like_an_uninterrupted_one(spark):
+    raw = raw_rows(spark, _events())
+    whole = run_folder(spark, "replay-audit-whole")
+    replay_daily(spark, raw, whole, days_per_step=4)
+    resumed = run_folder(spark, "replay-audit-resumed")
+    replay_daily(spark, raw.where(raw.ingested_at < dt.datetime(2024, 1, 6)), resumed, days_per_step=4)
+    replay_daily(spark, raw, resumed, days_per_step=4)
+    a = sorted(replay_audit(spark, whole).collect(), key=lambda r: r.step)
+    b = sorted(replay_audit(spark, resumed).collect(), key=lambda r: r.step)
+    assert (a[-1].last_day, a[-1].mart_rows, a[-1].mark) == (b[-1].last_day, b[-1].mart_rows, b[-1].mark)
+    assert [r.last_day for r in b if r.last_day < dt.date(2024, 1, 6)][-1] == dt.date(2024, 1, 5)
+    for prev, nxt in zip(b, b[1:]):
+        assert nxt.first_day == prev.last_day + dt.timedelta(days=1)
