@@ -148,6 +148,7 @@ def gated_build(spark: SparkSession, raw: DataFrame, layers: Layers, run_at: dt.
     A layer is written, then checked.  A failing layer keeps its data; the
     later layers are skipped and an existing mart stays as it was.
     """
+    work_root(spark)
     results: list[tuple[str, str, int | None]] = []
 
     def record(layer: str, failed: int) -> bool:
@@ -165,7 +166,8 @@ def gated_build(spark: SparkSession, raw: DataFrame, layers: Layers, run_at: dt.
         if not record("staging", _failed_checks({STAGED: staged})):
             skip("mart")
         else:
-            summary = summarize_users(staged)
+            # Written once: the mart is built from it and both are checked.
+            summary = summarize_users(staged).checkpoint()
             mart = layers.publish_table(user_revenue(summary, run_at), MART_LAYER, MART)
             record("mart", _failed_checks({SUMMARY: summary, MART: mart}))
     return spark.createDataFrame(results, GATE_SCHEMA)

@@ -26,7 +26,7 @@ from ledgerflow.operators import staging as G
 from ledgerflow.operators import summary as U
 from ledgerflow.plans import build as B
 from ledgerflow.plans import replay as RP
-from ledgerflow.session import run_folder
+from ledgerflow.session import run_folder, work_root
 from ledgerflow.sources.environments import Env, env_from_row, layer_locations as _layer_locations, review_env_flags as _flags
 from ledgerflow.sources.store import TableStore, read_parquet_table
 
@@ -210,9 +210,17 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The declared assertions over source, staging, summary and mart.
+
+    The summary is written once to the checkpoint folder and the mart is
+    derived from it, so the raw events are scanned for the source and
+    staging rules and once for the summary, not again for every rule of
+    the two later layers.
+    """
+    work_root(spark)
     raw = _raw(spark, folder)
     staged = G.stage_valid(raw)
-    summary = U.summarize_users(staged)
+    summary = U.summarize_users(staged).checkpoint()
     return Q.quality_report(
         {
             B.RAW: raw,
