@@ -101,7 +101,8 @@ def top_users_by_net_revenue(summary: DataFrame, n: int = 100) -> DataFrame:
 def user_row_share(raw: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` largest user groups by raw rows, with their share of all rows."""
     groups = raw.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
-    total = groups.agg(F.sum("rows")).scalar()
+    # A plain row count reads no column of the scan.
+    total = raw.agg(F.count(F.lit(1))).scalar()
     top = groups.orderBy(F.col("rows").desc(), F.col("user_id").asc_nulls_last()).limit(n)
     return top.select("user_id", "rows", (F.col("rows") / total).alias("share"))
 
@@ -146,8 +147,9 @@ def purchase_cohort_revenue(raw: DataFrame) -> DataFrame:
         F.sum(_signed_amount()).alias("net"),
         F.count_if(_typed(PURCHASE)).alias("purchases"),
     )
-    cohorts = months.where(F.col("purchases") > 0).groupBy("user_id").agg(F.min("month").alias("cohort_month"))
-    joined = months.join(cohorts, "user_id")
+    # The first month with a purchase, over the user's monthly rows (bounded by the calendar).
+    first_purchase = F.min(F.when(F.col("purchases") > 0, F.col("month"))).over(Window.partitionBy("user_id"))
+    joined = months.withColumn("cohort_month", first_purchase).where(F.col("cohort_month").isNotNull())
     offset = (_month_index(F.col("month")) - _month_index(F.col("cohort_month"))).cast("int")
     return joined.groupBy("cohort_month", offset.alias("month_offset")).agg(
         F.count(F.lit(1)).alias("users"),
