@@ -72,19 +72,24 @@ def event_time_sql(col: str = "updated_at") -> str:
     return f"to_timestamp_ntz({col}, '{TIME_FORMAT}')"
 
 
-def staged_select_sql(prefix: str = "") -> list[str]:
-    """Select list turning readable raw columns into the staged schema."""
+def staged_expr_sql(prefix: str = "") -> list[tuple[str, str]]:
+    """(staged column, SQL expression over readable raw columns), in staged order."""
     p = prefix
     return [
-        f"{event_id_sql(p + 'id')} AS event_id",
-        f"{p}event_type AS event_type",
-        f"{p}user_id AS user_id",
-        f"{amount_sql(p + 'amount')} AS amount",
-        f"{p}status AS status",
-        f"{event_time_sql(p + 'updated_at')} AS updated_at",
+        ("event_id", event_id_sql(p + "id")),
+        ("event_type", f"{p}event_type"),
+        ("user_id", f"{p}user_id"),
+        ("amount", amount_sql(p + "amount")),
+        ("status", f"{p}status"),
+        ("updated_at", event_time_sql(p + "updated_at")),
     ]
 
 
+def staged_select_sql(prefix: str = "") -> list[str]:
+    """Select list turning readable raw columns into the staged schema."""
+    return [f"{expr} AS {name}" for name, expr in staged_expr_sql(prefix)]
+
+
 def strict_event_id(col: str = "id") -> Column:
     """Cast that fails the job on unreadable text.
 

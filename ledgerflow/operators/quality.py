@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -126,16 +126,84 @@ def _relation_failures(name: str, df: DataFrame, rules: Sequence[Rule]) -> list[
     return parts
 
 
-def quality_report(relations: Mapping[str, DataFrame], rules: Sequence[Rule] = DECLARED_RULES) -> DataFrame:
+@dataclass(frozen=True)
+class View:
+    """A relation given as a row condition and column expressions over a shared base."""
+
+    where: Column | None
+    columns: Mapping[str, Column]
+
+
+def view_failures(base: DataFrame, views: Mapping[str, View], rules: Sequence[Rule] = DECLARED_RULES) -> DataFrame:
+    """Failures of the rules of relations that are views of one base, from one scan.
+
+    Every base row emits a (rule, key) pair for each rule that needs it: the
+    value of a unique column, a value outside an accepted list, or a marker
+    for a NULL where none is allowed.  One grouped aggregate on (rule, key),
+    partial in the scan tasks, then gives every rule's failures, so all
+    rules cost one scan and one shuffle of the unique columns.  Unique values
+    are compared as text, which is exact for text and integer columns.
+    """
+    entries: list[tuple[Rule, Column]] = []
+    for name, view in views.items():
+        keep = view.where if view.where is not None else F.lit(True)
+        for r in rules:
+            if r.relation != name:
+                continue
+            c = view.columns[r.column]
+            if r.rule == "not_null":
+                key = F.when(keep & c.isNull(), F.lit(""))
+            elif r.rule == "unique":
+                key = F.when(keep & c.isNotNull(), c.cast("string"))
+            else:
+                key = F.when(keep & c.isNotNull() & ~c.isin(list(r.values)), c.cast("string"))
+            entries.append((r, key))
+    if not entries:
+        raise ValueError("no rule applies to the given views")
+    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("rule_index"), k.alias("key")) for i, (_, k) in enumerate(entries)]))
+    keyed = base.select(pairs.alias("p")).select("p.rule_index", "p.key").where(F.col("key").isNotNull())
+    per_key = keyed.groupBy("rule_index", "key").agg(F.count(F.lit(1)).alias("n"))
+    per_rule = per_key.groupBy("rule_index").agg(
+        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("values"),
+        F.count_if(F.col("n") > 1).alias("repeated"),
+    )
+    # The rule list itself is a small fixed table; rules without any key still get a row.
+    listed = base.sparkSession.createDataFrame(
+        [(i, r.relation, r.column, r.rule) for i, (r, _) in enumerate(entries)],
+        "rule_index int, relation string, column_name string, rule string",
+    )
+    failures = (
+        F.when(F.col("rule") == "not_null", F.col("rows"))
+        .when(F.col("rule") == "unique", F.col("repeated"))
+        .otherwise(F.col("values"))
+    )
+    return listed.join(per_rule, "rule_index", "left").select(
+        "relation", "column_name", "rule", F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures")
+    )
+
+
+def quality_report(
+    relations: Mapping[str, DataFrame],
+    rules: Sequence[Rule] = DECLARED_RULES,
+    base: DataFrame | None = None,
+    views: Mapping[str, View] | None = None,
+) -> DataFrame:
     """One row per rule: relation, column_name, rule, failures, passed.
 
-    Rules whose relation is not given are left out.
+    Rules whose relation is not given are left out.  Relations that are
+    views of one ``base`` may be given as ``views`` instead, and are then
+    checked together from one scan of the base (see :func:`view_failures`).
     """
     parts: list[DataFrame] = []
     for name, df in relations.items():
         mine = [r for r in rules if r.relation == name]
         if mine:
             parts.extend(_relation_failures(name, df, mine))
+    if views:
+        if base is None:
+            raise ValueError("views need their base relation")
+        parts.append(view_failures(base, views, rules))
     if not parts:
         raise ValueError("no rule applies to the given relations")
     out = parts[0]
