@@ -16,7 +16,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
 
 
 def null_rows(df: DataFrame, column: str) -> DataFrame:
@@ -184,13 +183,6 @@ def view_failures(base: DataFrame, views: Mapping[str, View], rules: Sequence[Ru
     )
 
 
-def _text_exact_keys(df: DataFrame, rules: Sequence[Rule]) -> bool:
-    """Whether the relation has unique rules, all on text or integer columns."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    unique = [types[r.column] for r in rules if r.rule == "unique"]
-    return bool(unique) and all(isinstance(t, (StringType, IntegralType)) for t in unique)
-
-
 def quality_report(
     relations: Mapping[str, DataFrame],
     rules: Sequence[Rule] = DECLARED_RULES,
@@ -206,12 +198,7 @@ def quality_report(
     parts: list[DataFrame] = []
     for name, df in relations.items():
         mine = [r for r in rules if r.relation == name]
-        if not mine:
-            continue
-        if _text_exact_keys(df, mine):
-            # One scan instead of one for the row rules plus one per unique column.
-            parts.append(view_failures(df, {name: View(None, {c: F.col(c) for c in df.columns})}, mine))
-        else:
+        if mine:
             parts.extend(_relation_failures(name, df, mine))
     if views:
         if base is None:
