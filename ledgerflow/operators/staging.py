@@ -54,11 +54,6 @@ def stage_valid(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return valid_rows(raw).select(*[F.expr(e) for e in P.staged_select_sql()], *keep)
 
 
-def staged_columns() -> tuple[Column, dict[str, Column]]:
-    """Staging as (readable-row condition, staged column expressions) over raw rows."""
-    return F.expr(P.valid_sql()), {name: F.expr(expr) for name, expr in P.staged_expr_sql()}
-
-
 def split_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(staged readable rows, quarantined rows with reason)."""
     return stage_valid(raw), quarantined(raw)

@@ -212,22 +212,22 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The declared assertions over source, staging, summary and mart.
 
-    Staging is a filter and projection of the raw rows, so the source and
-    staging rules are checked together from one scan of the raw events.
     The summary is written once to the checkpoint folder and the mart is
-    derived from it; the raw events are scanned twice in all.
+    derived from it, so the raw events are scanned for the source and
+    staging rules and once for the summary, not again for every rule of
+    the two later layers.
     """
     work_root(spark)
     raw = _raw(spark, folder)
-    summary = U.summarize_users(G.stage_valid(raw)).checkpoint()
-    readable, staged_columns = G.staged_columns()
+    staged = G.stage_valid(raw)
+    summary = U.summarize_users(staged).checkpoint()
     return Q.quality_report(
-        {B.SUMMARY: summary, B.MART: U.user_revenue(summary, RUN_AT)},
-        base=raw,
-        views={
-            B.RAW: Q.View(None, {c: F.col(c) for c in raw.columns}),
-            B.STAGED: Q.View(readable, staged_columns),
-        },
+        {
+            B.RAW: raw,
+            B.STAGED: staged,
+            B.SUMMARY: summary,
+            B.MART: U.user_revenue(summary, RUN_AT),
+        }
     )
 
 

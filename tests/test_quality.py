@@ -1,9 +1,6 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from ledgerflow.operators import quality as Q
-from ledgerflow.operators import staging as G
 from ledgerflow.plans import build as B
 from ledgerflow.session import run_folder
 from ledgerflow.sources.environments import Env
@@ -62,29 +59,3 @@ def test_null_status_passes_source_and_fails_staging(spark):
     rows = CLEAN + [("3", "purchase", "c", "1", None, "2024-03-03 00:00:00")]
     got = {r.layer: r.status for r in B.gated_build(spark, raw_rows(spark, rows), _layers(spark)).collect()}
     assert got == {"source": "passed", "staging": "failed", "mart": "skipped"}
-
-
-def test_rules_over_views_equal_rules_over_relations(spark):
-    rows = [
-        ("1", "purchase", "a", "5", "completed", "2024-03-01 00:00:00"),
-        (" 1", "purchase", "a", "5", "completed", "2024-03-01 00:00:00"),
-        ("2", "Purchase", None, None, "done", None),
-        ("3", "refund", "", "x", None, "2024-03-02 00:00:00"),
-        (None, None, "b", "1.5", "pending", "2024-03-02 00:00:00"),
-        ("", "refund", "b", "1", "failed", "03/05/2024 10:00"),
-        ("4", "purchase ", "c", "-2", "completed", "2024-03-03 00:00:00"),
-        ("4", "purchase ", "c", "-2", "completed", "2024-03-03 00:00:00"),
-    ]
-    raw = raw_rows(spark, rows)
-    readable, columns = G.staged_columns()
-    fused = Q.quality_report(
-        {},
-        base=raw,
-        views={B.RAW: Q.View(None, {c: F.col(c) for c in raw.columns}), B.STAGED: Q.View(readable, columns)},
-    )
-    separate = Q.quality_report({B.RAW: raw, B.STAGED: G.stage_valid(raw)})
-    assert sorted(tuple(r) for r in fused.collect()) == sorted(tuple(r) for r in separate.collect())
-    by_rule = {(r.relation, r.column_name, r.rule): r.failures for r in fused.collect()}
-    # "1" and " 1" are different ids but the same staged event id.
-    assert by_rule[(B.RAW, "id", "unique")] == 1
-    assert by_rule[(B.STAGED, "event_id", "unique")] == 2
