@@ -4,11 +4,12 @@ import datetime as dt
 
 import pytest
 
-from helpers import diff_rows, rows_of
+from helpers import data_dir, diff_rows, rows_of
 from ledgerflow.operators.incremental import refresh
 from ledgerflow.operators.summary import user_revenue_mart
 from ledgerflow.plans.replay import drift, replay_audit, replay_daily
 from ledgerflow.session import run_folder
+from ledgerflow.sources.store import read_parquet_table
 from rows import raw_rows
 
 
@@ -141,3 +142,16 @@ def test_resumed_replay_audit_ends_like_an_uninterrupted_one(spark):
     assert [r.last_day for r in b if r.last_day < dt.date(2024, 1, 6)][-1] == dt.date(2024, 1, 5)
     for prev, nxt in zip(b, b[1:]):
         assert nxt.first_day == prev.last_day + dt.timedelta(days=1)
+
+
+def test_replay_audit_describes_the_final_mart(spark):
+    raw = read_parquet_table(spark, data_dir("odd"), "raw_events")
+    folder = run_folder(spark, "replay-audit-odd")
+    mart = replay_daily(spark, raw, folder)
+    audit = sorted(replay_audit(spark, folder).collect(), key=lambda r: r.step)
+    last = audit[-1]
+    assert last.mart_rows == mart.count()
+    assert last.mark == mart.agg({"last_event_at": "max"}).first()[0]
+    written = mart.where(mart.user_id.isNotNull()).count()
+    # Every real user of the final mart was written by at least one step.
+    assert sum(a.users_written for a in audit) >= written
