@@ -19,7 +19,9 @@ def _event(i, kind, user, amount, when, arrived):
 
 def _events():
     """Two weeks of arrivals with late rows, a far-future time, NULL users, NULL times and junk."""
-    day = lambda d, h=12: dt.datetime(2024, 1, d, h)
+    def day(d, h=12):
+        return dt.datetime(2024, 1, d, h)
+
     return [
         _event(1, "purchase", "a", "10", "2024-01-01 10:00:00", day(1)),
         _event(2, "purchase", None, "5", "2024-01-01 11:00:00", day(1)),
