@@ -93,8 +93,9 @@ def test_touched_user_refresh_equals_the_full_candidate_refresh(spark, bound):
         (str(3), "purchase", None, "5", "completed", "2024-03-04 00:00:00"),
         _purchase(4, "c", 1, 2),
     ]
-    # Later arrivals: a late event for c (before the mark, so missed), a new
-    # event for b, a new user d, a NULL user past the mark, an unreadable row.
+    # Made-up later arrivals: a late event for c (before the mark, so missed),
+    # a new event for b, a new user d, a NULL user past the mark and a
+    # deliberately unreadable row.
     later = [
         _purchase(5, "c", 2, 1),
         _purchase(6, "b", 3, 9),

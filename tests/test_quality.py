@@ -7,6 +7,7 @@ from ledgerflow.sources.environments import Env
 from ledgerflow.sources.store import TableStore
 from rows import raw_rows
 
+# Made-up rows for the test, deliberately breaking the declared rules.
 DIRTY = [
     ("1", "purchase", "a", "5", "completed", "2024-03-01 00:00:00"),
     ("1", "purchase", "a", "5", "completed", "2024-03-01 00:00:00"),

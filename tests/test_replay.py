@@ -18,7 +18,7 @@ def _event(i, kind, user, amount, when, arrived):
 
 
 def _events():
-    """Two weeks of arrivals with late rows, a far-future time, NULL users, NULL times and junk."""
+    """Made-up arrivals over two weeks: late rows, a far-future time, NULL users, NULL times and unreadable text."""
     def day(d, h=12):
         return dt.datetime(2024, 1, d, h)
 

@@ -9,6 +9,7 @@ def _at(day, hour=0):
 
 
 def test_quarantine_trend_counts_reasons_per_monday_week(spark):
+    # Made-up rows for the test, several deliberately unreadable.
     # 2024-03-03 is a Sunday and 2024-03-04 a Monday: they fall in different weeks.
     rows = [
         ("1", "purchase", "a", "1", "completed", "2024-03-01 00:00:00", _at(3, 23)),

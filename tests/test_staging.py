@@ -20,6 +20,7 @@ def test_casts_round_and_keep_large_ids(spark):
     assert got[2].updated_at is None
 
 
+# Made-up rows for the test, each with one deliberately unreadable field.
 @pytest.mark.parametrize(
     "row",
     [
@@ -34,6 +35,7 @@ def test_strict_staging_fails_on_unreadable_text(spark, row):
 
 
 def test_quarantine_reasons_in_order(spark):
+    # Made-up rows for the test; most are deliberately unreadable.
     raw = raw_rows(
         spark,
         [
