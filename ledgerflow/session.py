@@ -39,17 +39,19 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for tables and checkpoints, from ``spark.checkpoint.dir``.
 
     On a cluster the setting must name shared storage.  Only a local-mode
-    session without the setting gets a fresh folder of its own.
+    session without the setting gets a fresh folder of its own, kept as the
+    context's checkpoint folder so that later calls find it again.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    context = spark.sparkContext
+    root = context.getConf().get(CHECKPOINT_KEY) or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="ledgerflow-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+        if not context.getConf().get(CHECKPOINT_KEY):
+            root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
