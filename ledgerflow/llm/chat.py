@@ -22,6 +22,16 @@ def escape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])(\\*)" + CONTROL, r"$1\\$2$3")
 
 
+def escape_role(role: Column) -> Column:
+    """A role on one line: the line end closes it, so line ends and backslashes inside are written as ``\\n`` and ``\\\\``."""
+    return escape(F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")))
+
+
+def unescape_role(role: Column) -> Column:
+    pieces = F.split(unescape(role), r"\\\\")
+    return F.array_join(F.transform(pieces, lambda piece: F.replace(piece, F.lit("\\n"), F.lit("\n"))), "\\")
+
+
 def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + CONTROL, "$1$2$3")
 
@@ -40,7 +50,7 @@ def format_conversations(
         F.col(conv_id).alias("conv_id"),
         F.struct(
             F.col(turn).alias("turn"),
-            escape(F.coalesce(F.col(role), F.lit(""))).alias("role"),
+            escape_role(F.coalesce(F.col(role), F.lit(""))).alias("role"),
             escape(F.coalesce(F.col(text), F.lit(""))).alias("text"),
         ).alias("turn"),
     )
@@ -72,7 +82,7 @@ def read_turns(formatted: Column) -> Column:
         role = F.substring_index(block, "\n", 1)
         body = F.call_function("substring", block, F.length(role) + 2, F.length(block) - F.length(role) - len("\n" + END + "\n"))
         return F.transform(
-            F.split(body, r"<\|im_sep\|>"), lambda text: F.struct(unescape(role).alias("role"), unescape(text).alias("text"))
+            F.split(body, r"<\|im_sep\|>"), lambda text: F.struct(unescape_role(role).alias("role"), unescape(text).alias("text"))
         )
 
     return F.flatten(F.transform(blocks, of_block))

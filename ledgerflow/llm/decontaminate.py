@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import stored, text_key
+from ledgerflow.llm.tables import bound, stored, text_key
 
 WINDOW_WORDS = 10
 ANCHOR_WORDS = 3
@@ -85,21 +85,22 @@ def _candidates(text: Column, lengths: list[int], bitmap: Column) -> Column:
             cell = F.get(bitmap, F.shiftright(bit, 6).cast("int"))
             return F.call_function("shiftright", cell, (bit % 64).cast("int")).bitwiseAND(F.lit(1)) == 1
 
-        found = F.filter(_starts(lowered, length), on_bitmap)
+        found = F.filter(_starts(words, length), on_bitmap)
         return F.transform(
             found,
             lambda start: F.struct(start.alias("start"), F.lit(length).alias("length"), _window_text(words, start, length).alias("window")),
         )
 
-    def scan(pair: Column) -> Column:
-        # Lower-casing never turns a word character into a separator, so both arrays hold the same positions.
-        parts = [of_length(pair["lowered"], pair["words"], length) for length in lengths]
-        none = F.array().cast("array<struct<start:int,length:int,window:string>>")
-        return F.struct(F.size(pair["words"]).cast("long").alias("n_words"), F.concat(none, *parts).alias("windows"))
+    def scan(words: Column) -> Column:
+        def in_lower_case(lowered: Column) -> Column:
+            parts = [of_length(lowered, words, length) for length in lengths]
+            none = F.array().cast("array<struct<start:int,length:int,window:string>>")
+            return F.struct(F.size(words).cast("long").alias("n_words"), F.concat(none, *parts).alias("windows"))
 
-    # A one-element array binds the words to a name, so that they are split once for all positions.
-    pair = F.struct(words_of(text).alias("words"), words_of(F.lower(text)).alias("lowered"))
-    return F.get(F.transform(F.array(pair), scan), F.lit(0))
+        # Lower case can depend on the neighbouring characters, so words stand between spaces here as they do in windows.
+        return bound(F.split(F.lower(F.array_join(words, " ")), " "), in_lower_case)
+
+    return bound(words_of(text), scan)
 
 
 def _covered(spans: Column) -> Column:

@@ -108,17 +108,20 @@ class NgramModel:
             left[held] = _decoded(rest)[back]
             yield nodes, np.stack((share, left))
 
+    def probabilities(self, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per token: its training count, its probability by single words, and by the whole model."""
+        levels = self.read(hashes, starts)
+        counts = next(levels)[1]
+        base = probability = (counts + ADDED) / (self.tokens + ADDED * (self.words + 1))
+        for _, (share, left) in levels:
+            probability = share + left * probability
+        return counts, base, probability
+
     def score(self, texts: Iterator[str | None]) -> Iterator[tuple[int, int, float, float]]:
         """Per text: tokens, known tokens, log10 probability by single words, and by the whole model."""
-        total = self.tokens + ADDED * (self.words + 1)
         for hashes, starts in hashed_texts(texts):
-            levels = self.read(hashes, starts)
-            counts = next(levels)[1]
-            probability = (counts + ADDED) / total
-            base = np.log10(probability)
-            for _, (share, left) in levels:
-                probability = share + left * probability
-            sums = (np.add.reduceat(x, starts) for x in (counts > 0, base, np.log10(probability)))
+            counts, base, probability = self.probabilities(hashes, starts)
+            sums = (np.add.reduceat(x, starts) for x in (counts > 0, np.log10(base), np.log10(probability)))
             known, base, score = (np.asarray(x) for x in sums)
             yield from zip(np.diff(np.append(starts, len(hashes))).tolist(), known.tolist(), base.tolist(), score.tolist())
 

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import stored, text_key
+from ledgerflow.llm.tables import bound, stored, text_key
 
 WORD_BREAKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[^#*$%&|<>]+"
@@ -56,24 +56,19 @@ def _repeated_words(words: Column) -> Column:
             return F.aggregate(starts, seen, step, lambda s: s["n"])
 
         ordered = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
-        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(_bound(ordered, of_sorted))
+        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(bound(ordered, of_sorted))
 
     last = F.size(words) - 3
     starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
     hashes = F.transform(starts, lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
-    return _bound(hashes, of_windows)
-
-
-def _bound(value: Column, use) -> Column:
-    """``use(value)`` with the value computed once, however often ``use`` names it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+    return bound(hashes, of_windows)
 
 
 def text_statistics(text: Column) -> Column:
     """Struct of counts over a whole text; all zero for NULL."""
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    counts = _bound(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("dup")))
+    counts = bound(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("dup")))
 
     def of_words(words: Column) -> Column:
         def of_joined(joined: Column) -> Column:
@@ -84,11 +79,11 @@ def text_statistics(text: Column) -> Column:
             )
 
         return F.struct(
-            F.size(words).alias("n"), _bound(F.array_join(words, ""), of_joined).alias("joined"), _repeated_words(words).alias("repeated")
+            F.size(words).alias("n"), bound(F.array_join(words, ""), of_joined).alias("joined"), _repeated_words(words).alias("repeated")
         )
 
     words = F.array_remove(F.split(text, WORD_BREAKS), "")
-    return F.struct(_bound(words, of_words).alias("words"), counts.alias("lines"))
+    return F.struct(bound(words, of_words).alias("words"), counts.alias("lines"))
 
 
 def statistics_table(docs: DataFrame) -> DataFrame:
