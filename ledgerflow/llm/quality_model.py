@@ -4,9 +4,9 @@ Every word has a fixed sparse random index vector.  Its word vector is the sum
 of the index vectors of its neighbours over the whole corpus, brought to unit
 length.  Words are hashed to ``BUCKETS`` rows, so the table of word vectors has
 a fixed size and can be broadcast.  A document is the mean of its word vectors
-with that mean's length and the text's length; two dense layers turn it into a
-probability, sharpened or softened by one temperature that is fitted on
-labelled documents the layers have not seen.
+with that mean's length, the text's length and the dominance of its frequent
+words; two dense layers turn it into a probability, sharpened or softened by
+one temperature that is fitted on labelled documents the layers have not seen.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 13
 DIMENSIONS = 64
+FEATURES = DIMENSIONS + 3
 MARKS = 2
 BLOCKS = 64
 HIDDEN = 32
@@ -100,14 +101,15 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def pooled(vectors: np.ndarray, text: str | None) -> np.ndarray:
-    """A document's features: mean word vector, the mean's length, and the logarithm of the number of words."""
+    """A document's features: mean word vector, the mean's length, the logarithm of the number of words, and how much few words dominate."""
     counts = np.zeros(BUCKETS, dtype=np.int64)
     for buckets in word_buckets(text):
         counts += np.bincount(buckets, minlength=BUCKETS)
     used = np.flatnonzero(counts)
     words = int(counts.sum())
     mean = counts[used] @ vectors[used] / max(words, 1)
-    return np.concatenate((mean, [np.linalg.norm(mean), np.log1p(words) / 10])).astype(np.float32)
+    dominance = np.linalg.norm(counts[used]) / max(words, 1)
+    return np.concatenate((mean, [np.linalg.norm(mean), np.log1p(words) / 10, dominance])).astype(np.float32)
 
 
 class Network:
@@ -115,8 +117,8 @@ class Network:
 
     def __init__(self, features: np.ndarray, labels: np.ndarray, steps: int = 1500, batch: int = 512):
         random = np.random.default_rng(11)
-        self.centre = features.mean(axis=0) if len(features) else np.zeros(DIMENSIONS + 2)
-        self.spread = features.std(axis=0) + 1e-3 if len(features) else np.ones(DIMENSIONS + 2)
+        self.centre = features.mean(axis=0) if len(features) else np.zeros(FEATURES)
+        self.spread = features.std(axis=0) + 1e-3 if len(features) else np.ones(FEATURES)
         self.temperature = 1.0
         inputs = features.shape[1]
         self.weights = [random.normal(0, inputs**-0.5, (inputs, HIDDEN)), np.zeros(HIDDEN), random.normal(0, HIDDEN**-0.5, HIDDEN), np.zeros(1)]
@@ -171,7 +173,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = LABELL
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(features("text").alias("features"), "label").toPandas()
-    found = np.array(rows["features"].tolist(), dtype=np.float64).reshape(-1, DIMENSIONS + 2)
+    found = np.array(rows["features"].tolist(), dtype=np.float64).reshape(-1, FEATURES)
     order = np.lexsort(found.T)  # rows arrive in any order; the fit must not depend on it
     return vectors, Network(found[order], rows["label"].to_numpy()[order])
 
