@@ -137,6 +137,8 @@ def contamination(
         )
         .select("text_key", _covered(F.col("spans")).alias("n_hit"), "items")
     )
+    # Stored, so that the join is free to broadcast them or to split the rows of a text with many copies.
+    hits = stored(hits, "benchmark-hits")
     return scanned.join(hits, "text_key", "left").select(
         "doc_id",
         "text_key",
