@@ -30,7 +30,7 @@ from ledgerflow.llm.elias_fano import EliasFano
 from ledgerflow.llm.ngram_files import Level, Part, find_children, find_words, write_arrays
 from ledgerflow.session import run_folder
 
-ORDER = 2
+ORDER = 3
 ADDED = 0.1
 DISCOUNT = 0.75
 MIN_COUNT = 2
