@@ -22,24 +22,29 @@ and, inside a step, applies every day's refresh rule at once:
   last such day wins for a real user, and every such day adds a row for
   the NULL user, whose key never matches.
 
-After each step the mart and the per-user totals are written to new
-folders and a progress row names them, so a restart resumes after the last
-completed day and each step's lineage starts from stored data.
+After each step its writes, the mart and the per-user totals are written to
+new folders and a progress row names them, so a restart resumes after the last
+completed day and each step's lineage starts from stored data.  More events of
+the newest ingestion day may still arrive, so that day is a step of its own
+that is never complete: the next run starts again from the day before it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.measures import PURCHASE, REFUND, amount_of, count_of
+from ledgerflow.functions.measures import PURCHASE, REFUND, amount_of, count_of, merged_measures
 from ledgerflow.operators.incremental import upsert
 from ledgerflow.operators.staging import stage_valid
+from ledgerflow.session import stored
 
 TOTALS = ("purchase_count", "refund_count", "gross_revenue", "total_refunds", "last_event_at")
-PROGRESS_SCHEMA = "step int, first_day date, last_day date, mart_path string, totals_path string"
+PROGRESS_SCHEMA = "step int, first_day date, last_day date, complete boolean, path string"
 
 
 def _midnight_after(day: Column) -> Column:
@@ -59,14 +64,8 @@ def _partials(events: DataFrame) -> DataFrame:
     )
 
 
-def _merge(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(
-        F.sum("purchase_count").alias("purchase_count"),
-        F.sum("refund_count").alias("refund_count"),
-        F.sum("gross_revenue").alias("gross_revenue"),
-        F.sum("total_refunds").alias("total_refunds"),
-        F.max("last_event_at").alias("last_event_at"),
-    )
+def _merge(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id").agg(*merged_measures())
 
 
 def _mart_rows(df: DataFrame, day: Column) -> DataFrame:
@@ -82,8 +81,8 @@ def _mart_rows(df: DataFrame, day: Column) -> DataFrame:
     )
 
 
-def step_delta(partials: DataFrame, totals: DataFrame, mart: DataFrame, first: dt.date) -> DataFrame:
-    """Rows written by the daily refreshes of one step, starting on ``first``.
+def step_writes(partials: DataFrame, totals: DataFrame, mart: DataFrame, first: dt.date) -> DataFrame:
+    """Rows that each daily refresh of one step writes, with their ``day``; the step starts on ``first``.
 
     ``partials`` covers the step's days, ``totals`` the per-user totals of
     everything ingested before it and ``mart`` the mart before it.
@@ -104,84 +103,109 @@ def step_delta(partials: DataFrame, totals: DataFrame, mart: DataFrame, first: d
         "day",
         F.when(anchor.isNotNull(), F.greatest(anchor, F.max("day_max").over(earlier))).alias("mark"),
     )
-    passing = cumulative.join(F.broadcast(marks), "day").where(F.col("last_event_at") > F.col("mark"))
+    return cumulative.join(marks, "day").where(F.col("last_event_at") > F.col("mark")).select("day", "user_id", *TOTALS)
+
+
+def _last_writes(writes: DataFrame) -> DataFrame:
+    """Mart rows left by a step's writes: the last one of each user, and every one of the NULL user."""
     latest = Window.partitionBy("user_id").orderBy(F.col("day").desc())
-    chosen = passing.withColumn("_r", F.row_number().over(latest)).where(
-        F.col("user_id").isNull() | (F.col("_r") == 1)
-    )
+    chosen = writes.withColumn("_r", F.row_number().over(latest)).where(F.col("user_id").isNull() | (F.col("_r") == 1))
     return _mart_rows(chosen, F.col("day"))
 
 
-def _progress(spark: SparkSession, folder: str):
-    """The last completed step, or None before the first one."""
+def _steps(spark: SparkSession, folder: str) -> list[Row]:
+    """Progress rows in effect: the complete steps, then the newest day if it follows them."""
     path = f"{folder}/progress"
     # Appending no rows creates the progress table if needed and changes nothing otherwise.
     spark.createDataFrame([], PROGRESS_SCHEMA).write.mode("append").parquet(path)
-    return spark.read.schema(PROGRESS_SCHEMA).parquet(path).orderBy(F.col("step").desc()).first()
+    rows = spark.read.schema(PROGRESS_SCHEMA).parquet(path).orderBy("step").collect()
+    return [row for row in rows if row.complete or row is rows[-1]]
 
 
-def _commit(spark: SparkSession, folder: str, step: int, first: dt.date, last: dt.date, mart: DataFrame, totals: DataFrame):
-    """Write the step's mart and totals, then record the step as done."""
-    mart_path = f"{folder}/mart/step-{step:05d}"
-    totals_path = f"{folder}/totals/step-{step:05d}"
-    mart.write.mode("overwrite").parquet(mart_path)
-    totals.write.mode("overwrite").parquet(totals_path)
-    row = [(step, first, last, mart_path, totals_path)]
-    spark.createDataFrame(row, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/progress")
+def _write_step(
+    spark: SparkSession, folder: str, step: int, first: dt.date, last: dt.date, complete: bool, tables: dict[str, DataFrame]
+) -> Row:
+    """Write the last tables of a step, then record the step."""
+    path = f"{folder}/steps/step-{step:05d}-{uuid.uuid4().hex[:8]}"
+    for name, df in tables.items():
+        df.write.parquet(f"{path}/{name}")
+    row = Row(step=step, first_day=first, last_day=last, complete=complete, path=path)
+    spark.createDataFrame([row], PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/progress")
+    return row
 
 
 def _day_slice(partials: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     return partials.where(F.col("day").between(F.lit(first), F.lit(last)))
 
 
-def _stored_partials(spark: SparkSession, raw: DataFrame, folder: str, first: dt.date) -> DataFrame:
+def _stored_partials(raw: DataFrame, first: dt.date) -> DataFrame:
     """Partials of every day from ``first`` on, written once per call and read back."""
-    path = f"{folder}/partials/from-{first.isoformat()}"
     events = stage_valid(raw, keep=("ingested_at",))
-    since = events.where(F.col("ingested_at") >= F.lit(first).cast("timestamp_ntz"))
-    _partials(since).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return stored(_partials(events.where(F.col("ingested_at") >= F.lit(first).cast("timestamp_ntz"))), "replay-partials")
 
 
 def replay_daily(spark: SparkSession, raw: DataFrame, folder: str, days_per_step: int = 92) -> DataFrame:
     """Final mart of the daily incremental refresh over every ingestion day.
 
     ``folder`` holds the replay's state; rerunning with the same folder
-    resumes after the last completed day and replays only later arrivals.
-    The raw events are read once per call, into per-(user, ingestion day)
-    partials of the days still to replay; each step reads only its days of
-    that much smaller table.
+    resumes after the last completed day and replays only later arrivals,
+    those on the newest day of the earlier run included.  The raw events are
+    read once per call, into per-(user, ingestion day) partials of the days
+    still to replay; each step reads only its days of that much smaller table.
     """
     span = raw.agg(F.min(F.to_date("ingested_at")).alias("lo"), F.max(F.to_date("ingested_at")).alias("hi")).first()
     if span["lo"] is None:
         raise ValueError("no events to replay")
-    last_day = span["hi"]
-    done = _progress(spark, folder)
-    if done is None:
-        # Every ingestion day counts, even one whose rows are all unreadable.
-        first_day = span["lo"]
-        partials = _stored_partials(spark, raw, folder, first_day)
-        totals = _merge(_day_slice(partials, first_day, first_day), ["user_id"])
-        _commit(spark, folder, 0, first_day, first_day, _mart_rows(totals, F.lit(first_day)), totals)
-        done = _progress(spark, folder)
-    elif done["last_day"] < last_day:
-        partials = _stored_partials(spark, raw, folder, done["last_day"] + dt.timedelta(days=1))
-    while done["last_day"] < last_day:
-        start = done["last_day"] + dt.timedelta(days=1)
-        end = min(last_day, start + dt.timedelta(days=days_per_step - 1))
-        mart = spark.read.parquet(done["mart_path"])
-        totals = spark.read.parquet(done["totals_path"])
-        step = _day_slice(partials, start, end)
-        delta = step_delta(step, totals, mart, start)
-        new_mart = upsert(mart, delta, ["user_id"])
-        new_totals = _merge(totals.unionByName(step.drop("day")), ["user_id"])
-        _commit(spark, folder, done["step"] + 1, start, end, new_mart, new_totals)
-        done = _progress(spark, folder)
-    return spark.read.parquet(done["mart_path"])
+    newest = span["hi"]
+    steps = _steps(spark, folder)
+    number = steps[-1].step + 1 if steps else 0
+    done = next((row for row in reversed(steps) if row.complete), None)
+    # Every ingestion day counts, even one whose rows are all unreadable.
+    start = done.last_day + dt.timedelta(days=1) if done else span["lo"]
+    if start > newest:
+        return spark.read.parquet(f"{steps[-1].path}/mart")
+    partials = _stored_partials(raw, start)
+    while start <= newest:
+        if done is None or start == newest:
+            end = start
+        else:
+            end = min(newest - dt.timedelta(days=1), start + dt.timedelta(days=days_per_step - 1))
+        days = _day_slice(partials, start, end)
+        if done is None:
+            totals = _merge(days)
+            mart, writes = _mart_rows(totals, F.lit(start)), totals.select(F.lit(start).alias("day"), "user_id", *TOTALS)
+        else:
+            before, mart = spark.read.parquet(f"{done.path}/totals"), spark.read.parquet(f"{done.path}/mart")
+            writes = stored(step_writes(days, before, mart, start), "replay-writes")
+            mart = upsert(mart, _last_writes(writes), ["user_id"])
+            totals = _merge(before.unionByName(days.drop("day")))
+        done = _write_step(spark, folder, number, start, end, end < newest, {"writes": writes, "mart": mart, "totals": totals})
+        number, start = number + 1, end + dt.timedelta(days=1)
+    return spark.read.parquet(f"{done.path}/mart")
+
+
+def replayed_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """What a full rebuild over everything replayed so far would hold, from the stored totals."""
+    last = _steps(spark, folder)[-1]
+    return _mart_rows(spark.read.parquet(f"{last.path}/totals"), F.lit(last.last_day))
+
+
+def replay_writes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ingestion day's refresh with the mart rows it wrote, whatever steps the replay took."""
+    written = spark.read.parquet(*[f"{row.path}/writes" for row in _steps(spark, folder)])
+    return written.select(
+        F.col("day").alias("ingest_date"),
+        "user_id",
+        *[F.col(c).cast("bigint").alias(c) for c in TOTALS[:2]],
+        "gross_revenue",
+        "total_refunds",
+        (F.col("gross_revenue") - F.col("total_refunds")).alias("net_revenue"),
+        "last_event_at",
+    )
 
 
 def replay_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per completed replay step: its days, what its refreshes wrote, and the mart after it.
+    """Per replay step: its days, what its refreshes wrote, and the mart after it.
 
     ``users_written`` counts the users whose row a refresh of the step
     wrote (a user written on several days of the step counts once),
@@ -189,26 +213,20 @@ def replay_audit(spark: SparkSession, folder: str) -> DataFrame:
     ``mart_rows`` and ``mark`` describe the mart the step left behind.  A
     resumed replay and an uninterrupted one end with the same mart and
     write each user on the same days; this report shows where the steps
-    fell and that no completed day was replayed twice.  The stored marts of
-    all steps are read in one scan and reduced per step; a step whose mart
-    was written but not recorded as done is not reported.
+    fell and that no completed day was replayed twice.  The last step is the
+    newest ingestion day, which a later run replays again.
     """
-    progress = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{folder}/progress").select("step", "first_day", "last_day")
-    marts = spark.read.parquet(f"{folder}/mart/step-*").select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"/step-([0-9]+)/", 1).cast("int").alias("step"),
-        "user_id",
-        "last_event_at",
-        "refreshed_at",
-    )
-    steps = marts.join(progress, "step")
-    in_step = F.col("refreshed_at").between(_midnight_after(F.col("first_day")), _midnight_after(F.col("last_day")))
-    per_step = steps.groupBy("step").agg(
-        F.count_if(in_step & F.col("user_id").isNotNull()).alias("users_written"),
-        F.count_if(in_step & F.col("user_id").isNull()).alias("null_user_rows_written"),
-        F.count(F.lit(1)).alias("mart_rows"),
-        F.max("last_event_at").alias("mark"),
+    steps = _steps(spark, folder)
+    progress = spark.createDataFrame(steps, PROGRESS_SCHEMA).select("step", "first_day", "last_day")
+    step = F.regexp_extract(F.col("_metadata.file_path"), r"/step-([0-9]+)-", 1).cast("int").alias("step")
+    writes = spark.read.parquet(*[f"{row.path}/writes" for row in steps]).select(step, "user_id")
+    marts = spark.read.parquet(*[f"{row.path}/mart" for row in steps]).select(step, "last_event_at")
+    written = writes.groupBy("step", "user_id").agg(F.count(F.lit(1)).alias("n")).groupBy("step").agg(
+        F.count("user_id").alias("users_written"),
+        F.sum(F.when(F.col("user_id").isNull(), F.col("n"))).alias("null_user_rows_written"),
     )
-    return progress.join(per_step, "step", "left").select(
+    left = marts.groupBy("step").agg(F.count(F.lit(1)).alias("mart_rows"), F.max("last_event_at").alias("mark"))
+    return progress.join(written, "step", "left").join(left, "step", "left").select(
         "step",
         "first_day",
         "last_day",

@@ -6,9 +6,11 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Streaming state on disk: one entry per user or event id outgrows an executor's heap.
+ROCKS_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def get_session(app: str = "ledgerflow", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
@@ -27,6 +29,7 @@ def get_session(app: str = "ledgerflow", master: str | None = None, shuffle_part
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKS_STATE)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
@@ -61,3 +64,14 @@ def run_folder(spark: SparkSession, label: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new folder of the work root and read it back.
+
+    Unlike a checkpoint, the files tell Spark how large the rows are, so that
+    later joins with them are planned by their real size.
+    """
+    path = f"{run_folder(df.sparkSession, label)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

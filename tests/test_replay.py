@@ -7,7 +7,7 @@ import pytest
 from helpers import data_dir, diff_rows, rows_of
 from ledgerflow.operators.incremental import refresh
 from ledgerflow.operators.summary import user_revenue_mart
-from ledgerflow.plans.replay import drift, replay_audit, replay_daily
+from ledgerflow.plans.replay import drift, replay_audit, replay_daily, replay_writes
 from ledgerflow.session import run_folder
 from ledgerflow.sources.store import read_parquet_table
 from rows import raw_rows
@@ -74,6 +74,25 @@ def test_restart_resumes_after_last_day(spark):
     assert diff_rows(rows_of(resumed.collect()), want) == []
 
 
+def test_stop_within_a_day_loses_no_later_arrival(spark):
+    noon = dt.datetime(2024, 1, 5, 12)
+    events = _events() + [
+        _event(20, "purchase", "a", "5", "2024-01-05 15:00:00", noon + dt.timedelta(hours=4)),
+        _event(21, "purchase", None, "6", "2024-01-05 16:00:00", noon + dt.timedelta(hours=5)),
+    ]
+    raw = raw_rows(spark, events)
+    folder, whole = run_folder(spark, "replay-noon"), run_folder(spark, "replay-whole")
+    replay_daily(spark, raw.where(raw.ingested_at <= noon), folder, days_per_step=3)
+    resumed = replay_daily(spark, raw, folder, days_per_step=3)
+    again = replay_daily(spark, raw, folder, days_per_step=3)
+    want = rows_of(_literal_replay(spark, raw).collect())
+    assert diff_rows(rows_of(resumed.collect()), want) == []
+    assert diff_rows(rows_of(again.collect()), want) == []
+    replay_daily(spark, raw, whole)
+    writes = [rows_of(replay_writes(spark, f).collect()) for f in (folder, whole)]
+    assert diff_rows(*writes) == []
+
+
 def test_drift_lists_missed_users(spark):
     raw = raw_rows(spark, _events())
     replayed = replay_daily(spark, raw, run_folder(spark, "replay-drift"))
@@ -141,7 +160,8 @@ def test_resumed_replay_audit_ends_like_an_uninterrupted_one(spark):
     a = sorted(replay_audit(spark, whole).collect(), key=lambda r: r.step)
     b = sorted(replay_audit(spark, resumed).collect(), key=lambda r: r.step)
     assert (a[-1].last_day, a[-1].mart_rows, a[-1].mark) == (b[-1].last_day, b[-1].mart_rows, b[-1].mark)
-    assert [r.last_day for r in b if r.last_day < dt.date(2024, 1, 6)][-1] == dt.date(2024, 1, 5)
+    # The first run ended on 5 January; more of that day could arrive, so the second run replayed it.
+    assert dt.date(2024, 1, 5) in [r.first_day for r in b]
     for prev, nxt in zip(b, b[1:]):
         assert nxt.first_day == prev.last_day + dt.timedelta(days=1)
 
