@@ -30,7 +30,8 @@ def strip_sql(col: str) -> str:
 
 
 def id_ok_sql(col: str = "id") -> str:
-    return f"({col} IS NULL OR {col} rlike r'{ID_PATTERN}')"
+    # Digits beyond 64 bits match the pattern but are no readable id.
+    return f"({col} IS NULL OR ({col} rlike r'{ID_PATTERN}' AND try_cast({col} AS BIGINT) IS NOT NULL))"
 
 
 def amount_ok_sql(col: str = "amount") -> str:
@@ -38,11 +39,10 @@ def amount_ok_sql(col: str = "amount") -> str:
 
 
 def time_ok_sql(col: str = "updated_at") -> str:
-    # The pattern fixes the layout; the parse rejects impossible dates such
-    # as 2024-02-30 (the formatter resolves strictly).
+    # The pattern fixes the layout; the cast rejects impossible dates such as 2024-02-30.
     return (
         f"({col} IS NULL OR ({col} rlike r'{TIME_PATTERN}' "
-        f"AND try_to_timestamp({col}, '{TIME_FORMAT}') IS NOT NULL))"
+        f"AND {col} >= '0001' AND try_cast({col} AS TIMESTAMP_NTZ) IS NOT NULL))"
     )
 
 
@@ -69,7 +69,7 @@ def amount_sql(col: str = "amount") -> str:
 
 
 def event_time_sql(col: str = "updated_at") -> str:
-    return f"to_timestamp_ntz({col}, '{TIME_FORMAT}')"
+    return f"CAST({col} AS TIMESTAMP_NTZ)"
 
 
 def staged_select_sql(prefix: str = "") -> list[str]:

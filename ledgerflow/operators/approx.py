@@ -4,18 +4,12 @@ Distinct counts use HyperLogLog++ and percentiles Greenwald-Khanna style
 sketches, both built-in aggregates that merge per-task partial sketches, so
 the shuffle carries sketches, not rows.
 
-Heavy users use mergeable Misra-Gries summaries: each task counts its own
-rows and keeps at most ``k`` counters, subtracting the ``k+1``-th largest
-count from all of them.  A user's merged estimate is then low by at most
-``N / (k + 1)`` over all ``N`` rows, and only ``k`` rows per task are
-shuffled however many users there are.
+Heavy users come from a frequent-items sketch, built in as well, in the same
+scan that counts all rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,45 +36,16 @@ def approx_amount_percentiles(raw: DataFrame, accuracy: int = 10_000) -> DataFra
     return monthly.select("month", "n", *[F.col("q")[i].alias(name) for i, name in enumerate(("p50", "p90", "p99"))])
 
 
-SUMMARY_SCHEMA = "user_id string, rows long, total long"
-
-
-def _misra_gries(k: int):
-    """Per-task summarizer; self-contained so executors need only pandas."""
-
-    def reduce(counts: pd.Series) -> pd.Series:
-        # Keep at most k counters, each lowered by the (k+1)-th largest count.
-        if len(counts) <= k:
-            return counts
-        cut = counts.nlargest(k + 1).iloc[-1]
-        return counts[counts > cut] - cut
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            counts = counts.add(batch["user_id"].value_counts(), fill_value=0)
-            if len(counts) > 4 * k:
-                counts = reduce(counts)
-        counts = reduce(counts)
-        out = pd.DataFrame({"user_id": counts.index.astype(object), "rows": counts.values.astype("int64"), "total": 0})
-        marker = pd.DataFrame({"user_id": [None], "rows": [0], "total": [total]})
-        yield pd.concat([out, marker], ignore_index=True).astype({"rows": "int64", "total": "int64"})
-
-    return summarize
-
-
-def approx_heavy_users(raw: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+def approx_heavy_users(raw: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Users holding at least ``share`` of readable rows with a user, approximately counted.
 
-    Every user at or above the share is returned, none below
-    ``share - 1/(k+1)``, and each estimate is low by at most ``N/(k+1)``.
+    Every user at or above the share is returned and none below nine tenths
+    of it; ``tracked`` items keep each estimate within a thousandth of all rows.
     """
-    users = valid_rows(raw).where(F.col("user_id").isNotNull()).select("user_id")
-    summaries = users.mapInPandas(_misra_gries(k), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("user_id").agg(F.sum("rows").alias("rows_approx"), F.sum("total").alias("total"))
-    total = merged.agg(F.sum("total")).scalar()
-    counters = merged.where(F.col("user_id").isNotNull())
-    floor = F.lit(share - 1.0 / (k + 1)) * total
-    return counters.where(F.col("rows_approx") >= floor).select("user_id", F.col("rows_approx").cast("bigint"))
+    users = valid_rows(raw).where(F.col("user_id").isNotNull())
+    most = int(1.1 / share) + 1
+    sketch = users.agg(F.expr(f"approx_top_k(user_id, {most}, {max(tracked, most)})").alias("top"), F.count(F.lit(1)).alias("total"))
+    heavy = sketch.select("total", F.explode("top").alias("user"))
+    return heavy.where(F.col("user.count") >= 0.95 * share * F.col("total")).select(
+        F.col("user.item").alias("user_id"), F.col("user.count").alias("rows_approx")
+    )

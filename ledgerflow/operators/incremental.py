@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerflow.session import stored
+
 
 def high_water_mark(target: DataFrame, ts_col: str, name: str = "mark") -> DataFrame:
     """One row: the greatest non-NULL ``ts_col``; NULL for an empty table."""
@@ -52,15 +54,13 @@ def touched_keys(events: DataFrame, target: DataFrame, keys: Sequence[str], even
     return events.where(F.col(event_ts) > mark_value(target, mark_ts)).select(*keys).distinct()
 
 
-def restrict_to(events: DataFrame, keys_df: DataFrame, keys: Sequence[str], broadcast: bool = False) -> DataFrame:
+def restrict_to(events: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Events whose key occurs in ``keys_df``; a NULL key matches a NULL key.
 
-    With ``broadcast`` the keys are shipped to every scan task and the
-    events are filtered where they are read, so no event row is shuffled;
-    the caller checks that the keys are small enough.
+    With stored keys Spark knows their size: few of them are shipped to the
+    scan tasks, where other events are dropped before any shuffle.
     """
-    right = F.broadcast(keys_df) if broadcast else keys_df
-    left, right = events.alias("_events"), right.alias("_keys")
+    left, right = events.alias("_events"), keys_df.alias("_keys")
     cond = F.col(f"_events.{keys[0]}").eqNullSafe(F.col(f"_keys.{keys[0]}"))
     for k in keys[1:]:
         cond = cond & F.col(f"_events.{k}").eqNullSafe(F.col(f"_keys.{k}"))
@@ -83,30 +83,29 @@ def sync_columns(target: DataFrame, schema: StructType) -> DataFrame:
     return target.select(*cols)
 
 
-def _checked_keys(delta: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct non-NULL delta keys; a key repeated in the delta fails the job."""
-    present = F.col(keys[0]).isNotNull()
-    for k in keys[1:]:
+def _without_repeats(delta: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``delta`` itself, or a failed job if one of its non-NULL keys repeats."""
+    present = F.lit(True)
+    for k in keys:
         present = present & F.col(k).isNotNull()
-    counted = delta.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    guard = F.when(
-        F.col("_n") > 1,
-        F.raise_error(F.concat(F.lit("delta repeats key "), F.to_json(F.struct(*keys)))),
-    ).otherwise(F.lit(True))
-    return counted.where(guard.cast("boolean")).select(*keys)
+    repeated = delta.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    first = repeated.agg(F.min(F.to_json(F.struct(*keys)))).scalar()
+    failure = F.raise_error(F.concat(F.lit("delta repeats key "), first)).cast("boolean")
+    return delta.where(F.when(first.isNotNull(), failure).otherwise(F.lit(True)))
 
 
-def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str], check_keys: bool = True) -> DataFrame:
+def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Target rows whose key matches no delta key, plus every delta row.
 
     The target takes the delta's columns (call :func:`sync_columns` first
-    when they differ).  With ``check_keys`` a delta that repeats a non-NULL
-    key fails the job instead of inserting two rows for it.
+    when they differ).  A delta that repeats a non-NULL key fails the job,
+    whatever the target holds, instead of inserting two rows for it.  The
+    delta is read three times (keys, check, rows), so pass a stored one when
+    it is costly to compute.
     """
     keys = list(keys)
-    delta_keys = _checked_keys(delta, keys) if check_keys else delta.select(*keys)
-    kept = target.join(delta_keys, on=keys, how="left_anti")
-    return kept.unionByName(delta)
+    kept = target.join(delta.select(*keys), on=keys, how="left_anti")
+    return kept.unionByName(_without_repeats(delta, keys))
 
 
 def refresh(
@@ -124,8 +123,8 @@ def refresh(
     run in that order, as one plan.  An existing but empty target stays
     empty (its mark is NULL); a full refresh recovers it.
 
-    The upsert reads the delta twice (its keys and its rows).  With
-    ``stage_delta`` the delta is written once to the checkpoint folder, so
+    The upsert reads the delta more than once (keys, check and rows).  With
+    ``stage_delta`` the delta is written once to the work folder, so
     the candidate, usually a scan and aggregate of the whole history, is
     computed once; the delta itself is only the change since the last run.
     """
@@ -133,6 +132,6 @@ def refresh(
         return candidate
     delta = newer_than(candidate, target, ts_col)
     if stage_delta:
-        delta = delta.checkpoint()
+        delta = stored(delta, "refresh-delta")
     synced = sync_columns(target, candidate.schema)
     return upsert(synced, delta, keys)

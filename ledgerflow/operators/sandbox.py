@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.sources.environments import checked_small, is_review
+from ledgerflow.sources.environments import is_review
 from ledgerflow.sources.store import TableStore
 
 CLONED, SKIPPED, NOT_FOUND = "cloned", "skipped", "not_found"
@@ -72,6 +72,10 @@ class Relation:
     schema: str
     name: str
 
+    @property
+    def full_name(self) -> str:
+        return f"{self.database}.{self.schema}.{self.name}"
+
 
 @dataclass(frozen=True)
 class CopyResult:
@@ -133,7 +137,32 @@ def prepare_sandbox(
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-MAX_NODES = 1_000_000
+PLANNED_SCHEMA = (
+    "node_id string, source_name string, dest_name string, outcome string, "
+    "rows_before bigint, rows_removed bigint, rows_after bigint"
+)
+
+
+def clone_planned(
+    spark: SparkSession, store: TableStore, plan: DataFrame, ts_col: str, days: int = 1, as_of: dt.date | None = None
+) -> DataFrame:
+    """Copy and rewind what :func:`clone_plan` selects for one review target, in node order.
+
+    One report row per planned node.  A table that an earlier node or run has
+    made already is skipped and stays as it is.
+    """
+    rows = []
+    for node in plan.orderBy("node_id").collect():
+        source = Relation(node.source_database, node.source_schema, node.source_table)
+        dest = Relation(node.dest_database, node.dest_schema, node.dest_table)
+        r = copy_and_trim(store, source, dest, ts_col, days, as_of)
+        rows.append((node.node_id, source.full_name, dest.full_name, r.outcome, r.rows_before, r.rows_removed, r.rows_after))
+    return spark.createDataFrame(rows, PLANNED_SCHEMA)
+
+
+def outcome_counts(report: DataFrame) -> DataFrame:
+    """How many tables of a copy report were cloned, skipped and not found."""
+    return report.agg(*[F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in (CLONED, SKIPPED, NOT_FOUND)])
 
 
 def clone_plan(targets: DataFrame, nodes: DataFrame, relations: DataFrame) -> DataFrame:
@@ -146,12 +175,8 @@ def clone_plan(targets: DataFrame, nodes: DataFrame, relations: DataFrame) -> Da
     rule.  All names are upper-cased, never trimmed.
     """
     review = is_review(F.col("target_name"), F.col("schema_name"))
-    t = checked_small(
-        targets.where(review).select(
-            "target_id", F.col("database_name").alias("t_db"), F.col("schema_name").alias("t_schema")
-        ),
-        MAX_NODES,
-        "env_targets",
+    t = targets.where(review).select(
+        "target_id", F.col("database_name").alias("t_db"), F.col("schema_name").alias("t_schema")
     )
     second_part = F.when(
         F.col("model_name").contains("__"), F.try_element_at(F.split(F.col("model_name"), "__"), F.lit(2))
@@ -185,8 +210,8 @@ def clone_plan(targets: DataFrame, nodes: DataFrame, relations: DataFrame) -> Da
     known = relations.select(
         F.upper("database_name").alias("r_db"), F.upper("schema_name").alias("r_schema"), F.upper("relation_name").alias("r_name")
     ).distinct()
-    src_known = F.broadcast(known.withColumn("src_found", F.lit(True)))
-    dst_known = F.broadcast(known.withColumn("dst_found", F.lit(True)))
+    src_known = known.withColumn("src_found", F.lit(True))
+    dst_known = known.withColumn("dst_found", F.lit(True))
     plan = plan.join(
         src_known,
         (plan.source_database == src_known.r_db) & (plan.source_schema == src_known.r_schema) & (plan.source_table == src_known.r_name),

@@ -71,16 +71,23 @@ def _version_order(amount_text: str = "amount") -> list[Column]:
     ]
 
 
+def _by_event(rows: DataFrame) -> DataFrame:
+    """Rows with their event id, dealt by it.
+
+    Ids hardly repeat, so reducing them before the shuffle would only sort
+    every row once more.
+    """
+    return rows.withColumn("event_id", F.expr(P.event_id_sql())).repartition("event_id")
+
+
 def dedupe_latest(raw: DataFrame) -> DataFrame:
     """One staged row per non-NULL event id: its most recently ingested version.
 
     Ties on arrival go to the version whose status, then amount text, then
-    user sorts last (NULL lowest).  A grouped ``max`` over a struct is a
-    partial + final aggregate, so no event's versions are ever sorted
-    together and the result does not depend on row order.
+    user sorts last (NULL lowest), so the result does not depend on row order.
     """
-    rows = valid_rows(raw).where(F.col("id").isNotNull())
-    latest = rows.groupBy(F.expr(P.event_id_sql()).alias("event_id")).agg(
+    rows = _by_event(valid_rows(raw).where(F.col("id").isNotNull()))
+    latest = rows.groupBy("event_id").agg(
         F.max(F.struct(*_version_order())).alias("v")
     )
     return latest.select(
@@ -100,8 +107,8 @@ def correction_history(raw: DataFrame) -> DataFrame:
     ``first_status`` and ``last_status`` come from the earliest and latest
     version in the order of :func:`dedupe_latest`.
     """
-    rows = valid_rows(raw).where(F.col("id").isNotNull()).select(
-        F.expr(P.event_id_sql()).alias("event_id"),
+    rows = _by_event(valid_rows(raw).where(F.col("id").isNotNull())).select(
+        "event_id",
         "event_type",
         "user_id",
         "amount",

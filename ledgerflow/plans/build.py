@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.parsing import staged_select_sql, valid_sql
 from ledgerflow.operators.incremental import refresh, restrict_to, sync_columns, touched_keys, upsert
 from ledgerflow.operators.quality import DECLARED_RULES, quality_report
-from ledgerflow.operators.staging import split_events
+from ledgerflow.operators.staging import quarantined, split_events
 from ledgerflow.operators.summary import summarize_users, user_revenue
-from ledgerflow.session import work_root
+from ledgerflow.session import stored, work_root
 from ledgerflow.sources.environments import Env
+from ledgerflow.sources.landing import load_seed
 from ledgerflow.sources.store import TableStore
 
 # Layer schemas and relation names of the project.
-SEED_LAYER, STAGING_LAYER, MART_LAYER, QUARANTINE_LAYER = "seeds", "staging", "marts", "quarantine"
+SEED_LAYER, STAGING_LAYER, MART_LAYER = "seeds", "staging", "marts"
+QUARANTINE_LAYER, REPORT_LAYER = "quarantine", "reports"
 RAW, STAGED, SUMMARY, MART = "raw_events", "stg_events", "int_user_event_summary", "fct_user_revenue"
 
 
@@ -66,6 +68,16 @@ def publish_staging_view(layers: Layers, source_layer: str = SEED_LAYER, source:
     return layers.store.publish_view(db, schema, STAGED, staging_view_sql(layers.name_of(source_layer, source)))
 
 
+def publish_quarantine(raw: DataFrame, layers: Layers) -> DataFrame:
+    """Store the unreadable rows, which staging leaves out, with their reason."""
+    return layers.publish_table(quarantined(raw), QUARANTINE_LAYER, RAW)
+
+
+def load_seed_table(path: str, layers: Layers, name: str = RAW) -> DataFrame:
+    """Store a headed CSV file, or a folder of them, as a seed table; a reload replaces its contents."""
+    return layers.publish_table(load_seed(layers.store.spark, path), SEED_LAYER, name)
+
+
 def read_source(layers: Layers, name: str = RAW) -> DataFrame:
     """A source table from the environment's seed namespace, unchanged."""
     return layers.table(SEED_LAYER, name)
@@ -96,41 +108,26 @@ def refresh_user_revenue(
     return layers.publish_table(new, MART_LAYER, MART)
 
 
-# Touched users up to which they are broadcast to the scan tasks (about 100 MB of keys).
-MAX_BROADCAST_USERS = 2_000_000
-
-
-def refresh_touched_user_revenue(
-    raw: DataFrame, layers: Layers, run_at: dt.datetime | None = None, max_broadcast_users: int = MAX_BROADCAST_USERS
-) -> DataFrame:
+def refresh_touched_user_revenue(raw: DataFrame, layers: Layers, run_at: dt.datetime | None = None) -> DataFrame:
     """Incremental refresh that summarizes only the users with an event past the mark.
 
     A user's latest event time beats the mark exactly when one of the
     user's events does, so summarizing the whole history of just those
     users yields the same delta, and the same new mart, as
     :func:`refresh_user_revenue`.  The touched users are found from the new
-    events alone and written to the work folder once.  When there are at
-    most ``max_broadcast_users`` of them they are broadcast, history rows of
-    every other user are dropped in the scan tasks, and only the touched
-    users are aggregated and shuffled.  Beyond that bound the full
-    candidate summary with the high-water filter runs instead; both give
-    the same rows.  The touched path reads the history twice, which pays
-    off when most users have had no event since the last run.
+    events alone and stored, so Spark knows their size when it picks the
+    semi-join that keeps their history.  That reads the history twice, which
+    pays off when most users have had no event since the last run.
     """
-    work_root(layers.store.spark)
     staged, bad = split_events(raw)
     layers.publish_table(bad, QUARANTINE_LAYER, RAW)
     if not layers.exists(MART_LAYER, MART):
         return layers.publish_table(user_revenue(summarize_users(staged), run_at), MART_LAYER, MART)
     target = layers.table(MART_LAYER, MART)
-    touched = touched_keys(staged, target, ["user_id"], "updated_at", "last_event_at").checkpoint()
-    if touched.count() > max_broadcast_users:
-        candidate = user_revenue(summarize_users(staged), run_at)
-        new = refresh(candidate, target, ["user_id"], "last_event_at", stage_delta=True)
-    else:
-        history = restrict_to(staged, touched, ["user_id"], broadcast=True)
-        delta = user_revenue(summarize_users(history), run_at).checkpoint()
-        new = upsert(sync_columns(target, delta.schema), delta, ["user_id"])
+    touched = stored(touched_keys(staged, target, ["user_id"], "updated_at", "last_event_at"), "touched-users")
+    history = restrict_to(staged, touched, ["user_id"])
+    delta = stored(user_revenue(summarize_users(history), run_at), "refresh-delta")
+    new = upsert(sync_columns(target, delta.schema), delta, ["user_id"])
     return layers.publish_table(new, MART_LAYER, MART)
 
 
@@ -146,7 +143,8 @@ def gated_build(spark: SparkSession, raw: DataFrame, layers: Layers, run_at: dt.
     """Build source, staging and mart in order; stop after the first failing layer.
 
     A layer is written, then checked.  A failing layer keeps its data; the
-    later layers are skipped and an existing mart stays as it was.
+    later layers are skipped and an existing mart stays as it was.  Rows that
+    the staging view leaves out are stored with their reason.
     """
     work_root(spark)
     results: list[tuple[str, str, int | None]] = []
@@ -162,6 +160,7 @@ def gated_build(spark: SparkSession, raw: DataFrame, layers: Layers, run_at: dt.
     if not record("source", _failed_checks({RAW: source})):
         skip("staging", "mart")
     else:
+        publish_quarantine(source, layers)
         staged = publish_staging_view(layers)
         if not record("staging", _failed_checks({STAGED: staged})):
             skip("mart")
@@ -179,6 +178,7 @@ PUBLISH_SCHEMA = "layer string, database_name string, schema_name string, relati
 def publish_layers(spark: SparkSession, raw: DataFrame, layers: Layers, run_at: dt.datetime | None = None) -> DataFrame:
     """Write seed table, staging view and mart table into the environment; report row counts."""
     seed = layers.publish_table(raw, SEED_LAYER, RAW)
+    publish_quarantine(seed, layers)
     staged = publish_staging_view(layers)
     mart = layers.publish_table(user_revenue(summarize_users(staged), run_at), MART_LAYER, MART)
     rows = []

@@ -26,7 +26,7 @@ from ledgerflow.operators import staging as G
 from ledgerflow.operators import summary as U
 from ledgerflow.plans import build as B
 from ledgerflow.plans import replay as RP
-from ledgerflow.session import run_folder, work_root
+from ledgerflow.session import run_folder, stored, work_root
 from ledgerflow.sources.environments import Env, env_from_row, layer_locations as _layer_locations, review_env_flags as _flags
 from ledgerflow.sources.store import TableStore, read_parquet_table
 
@@ -76,9 +76,12 @@ def stage_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_invalid_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Unreadable raw rows with their reason, written to their own table."""
+    """Unreadable raw rows with their reason, written to their own table; the others go on to the staging view."""
     layers = _layers(spark, PRODUCTION, "quarantine")
-    return layers.publish_table(G.quarantined(_raw(spark, folder)), B.QUARANTINE_LAYER, B.RAW)
+    raw = layers.point(B.SEED_LAYER, B.RAW, _path(folder, "raw_events"))
+    bad = B.publish_quarantine(raw, layers)
+    B.publish_staging_view(layers)
+    return bad
 
 
 def dedupe_events_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,12 +123,9 @@ def high_water_filter(spark: SparkSession, folder: str) -> DataFrame:
     return I.newer_than(_summary(spark, folder), _target(spark, folder), "last_event_at")
 
 
-def _summary_target(spark: SparkSession, folder: str) -> DataFrame:
-    return I.sync_columns(_target(spark, folder), _summary(spark, folder).schema)
-
-
 def merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return I.upsert(_summary_target(spark, folder), _summary(spark, folder), ["user_id"])
+    delta = stored(_summary(spark, folder), "summary")
+    return I.upsert(I.sync_columns(_target(spark, folder), delta.schema), delta, ["user_id"])
 
 
 def schema_sync(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,11 +165,18 @@ def replay_restart_audit(spark: SparkSession, folder: str) -> DataFrame:
     return RP.replay_audit(spark, state)
 
 
+def replay_step_writes_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart rows that each simulated daily refresh writes, by ingestion day."""
+    state = run_folder(spark, "replay")
+    RP.replay_daily(spark, _raw(spark, folder), state)
+    return RP.replay_writes(spark, state)
+
+
 def incremental_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Users whose replayed mart row differs from what a full rebuild holds."""
     state = run_folder(spark, "replay")
     replayed = RP.replay_daily(spark, _raw(spark, folder), state)
-    full = U.user_revenue_mart(_raw(spark, folder), RUN_AT)
-    return RP.drift(replayed, full)
+    return RP.drift(replayed, RP.replayed_totals(spark, state))
 
 
 def stale_after_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,10 +289,11 @@ def _mart_pair(prod: B.Layers, review: B.Layers, name: str = B.MART) -> tuple[S.
 
 
 def table_clone(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy the stored mart into the review namespace once; returns the copy."""
+    """Copy the stored mart into the review namespace once; returns the copy, and stores the outcome beside it."""
     prod, review = _prod_and_review(spark, folder, "clone")
     src, dst = _mart_pair(prod, review)
-    S.clone_table(prod.store, src, dst)
+    outcome = S.clone_table(prod.store, src, dst)
+    review.publish_table(spark.createDataFrame([(src.name, outcome)], "table_name string, outcome string"), B.REPORT_LAYER, "copies")
     return review.table(B.MART_LAYER, B.MART)
 
 
@@ -299,9 +307,10 @@ def sandbox_clone_trim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sandbox_rehearsal(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewound review copy of the stored mart, then refreshed incrementally."""
+    """Rewound review copy of the stored mart, then refreshed incrementally; the copy's report is stored beside it."""
     prod, review = _prod_and_review(spark, folder, "rehearsal")
-    S.prepare_sandbox(spark, prod.store, [_mart_pair(prod, review)], "last_event_at", TRIM_DAYS, AS_OF)
+    report = S.prepare_sandbox(spark, prod.store, [_mart_pair(prod, review)], "last_event_at", TRIM_DAYS, AS_OF)
+    review.publish_table(report, B.REPORT_LAYER, "copies")
     return B.refresh_user_revenue(_raw(spark, folder), review, RUN_AT)
 
 

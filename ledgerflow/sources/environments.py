@@ -93,32 +93,16 @@ def review_env_flags(targets: DataFrame) -> DataFrame:
     )
 
 
-MAX_TARGETS = 100_000
-
-
-def checked_small(df: DataFrame, limit: int, what: str) -> DataFrame:
-    """``df`` marked for broadcast after checking it has at most ``limit`` rows."""
-    n = df.limit(limit + 1).count()
-    if n > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is expected to be a small catalog table")
-    return F.broadcast(df)
-
-
 def layer_locations(targets: DataFrame, nodes: DataFrame) -> DataFrame:
     """Database, schema and relation of every node under every target.
 
-    The answer is by definition one row per (target, node); the targets
-    are a small configuration table, checked and broadcast to the nodes.
+    The answer is by definition one row per (target, node).
     """
-    t = checked_small(
-        targets.select(
-            "target_id",
-            F.col("database_name").alias("t_database"),
-            F.col("schema_name").alias("t_schema"),
-            is_production(F.col("target_name")).alias("prod"),
-        ),
-        MAX_TARGETS,
-        "env_targets",
+    t = targets.select(
+        "target_id",
+        F.col("database_name").alias("t_database"),
+        F.col("schema_name").alias("t_schema"),
+        is_production(F.col("target_name")).alias("prod"),
     )
     pairs = nodes.select("node_id", "custom_database", "custom_schema", "alias", "model_name").crossJoin(t)
     return pairs.select(

@@ -14,20 +14,25 @@ Old versions are left in place for the caller's retention policy.
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def identifier(name: str) -> str:
+    """``name`` in lower case, with the code of each character that catalog names cannot hold."""
+    return re.sub(r"[^a-z0-9_]", lambda m: f"_x{ord(m[0]):x}_", name.lower())
+
+
 def namespace(database: str, schema: str, warehouse: str = "") -> str:
     """Catalog namespace of ``database.schema``, inside ``warehouse`` when given."""
-    base = f"{database}__{schema}".lower()
-    return f"{warehouse.lower()}__{base}" if warehouse else base
+    return "__".join(identifier(part) for part in (warehouse, database, schema) if part)
 
 
 def qualified(database: str, schema: str, name: str, warehouse: str = "") -> str:
-    return f"`{namespace(database, schema, warehouse)}`.`{name.lower()}`"
+    return f"`{namespace(database, schema, warehouse)}`.`{identifier(name)}`"
 
 
 @dataclass(frozen=True)
@@ -50,13 +55,13 @@ class TableStore:
         return qualified(database, schema, name, self.warehouse)
 
     def _folder(self, database: str, schema: str, name: str) -> str:
-        return f"{self.root}/{self.ns(database, schema)}/{name.lower()}/v-{uuid.uuid4().hex}"
+        return f"{self.root}/{self.ns(database, schema)}/{identifier(name)}/v-{uuid.uuid4().hex}"
 
     def ensure_namespace(self, database: str, schema: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.ns(database, schema)}`")
 
     def exists(self, database: str, schema: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.ns(database, schema)}.{name.lower()}")
+        return self.spark.catalog.tableExists(f"{self.ns(database, schema)}.{identifier(name)}")
 
     def table(self, database: str, schema: str, name: str) -> DataFrame:
         return self.spark.table(self.name(database, schema, name))

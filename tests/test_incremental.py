@@ -85,8 +85,7 @@ def _layers(spark, label):
     return B.Layers(Env("prod", "analytics", "dbt_prod"), TableStore(spark, folder, warehouse="r" + folder.rsplit("-", 1)[-1]))
 
 
-@pytest.mark.parametrize("bound", [0, 1000])
-def test_touched_user_refresh_equals_the_full_candidate_refresh(spark, bound):
+def test_touched_user_refresh_equals_the_full_candidate_refresh(spark):
     first = [
         _purchase(1, "a", 10, 5),
         _purchase(2, "b", 20, 6),
@@ -112,7 +111,7 @@ def test_touched_user_refresh_equals_the_full_candidate_refresh(spark, bound):
         if plan == "full":
             new = B.refresh_user_revenue(raw, layers, run_at)
         else:
-            new = B.refresh_touched_user_revenue(raw, layers, run_at, max_broadcast_users=bound)
+            new = B.refresh_touched_user_revenue(raw, layers, run_at)
         results.append(sorted((tuple(r) for r in new.collect()), key=lambda t: (t[0] is None, t[0] or "", t[3] or 0)))
     full, touched = results
     assert touched == full
@@ -120,3 +119,13 @@ def test_touched_user_refresh_equals_the_full_candidate_refresh(spark, bound):
     assert users.count(None) == 2 and {"a", "b", "c", "d"} <= set(users)
     gross = {r[0]: r[3] for r in full if r[0] is not None}
     assert gross == {"a": 10, "b": 23, "c": 1, "d": 4}
+
+
+@pytest.mark.parametrize("stored_rows", [[], [("z", 1)]])
+def test_a_delta_that_repeats_a_key_fails_whatever_is_stored(spark, stored_rows):
+    target = spark.createDataFrame(stored_rows, "k string, v int")
+    delta = spark.createDataFrame([("a", 1), ("a", 2)], "k string, v int")
+    with pytest.raises(Exception, match="delta repeats key"):
+        upsert(target, delta, ["k"]).collect()
+    nulls = spark.createDataFrame([(None, 1), (None, 2)], "k string, v int")
+    assert upsert(target, nulls, ["k"]).count() == 2 + len(stored_rows)

@@ -4,38 +4,22 @@ from ledgerflow.operators.staging import stage_valid
 from ledgerflow.operators.summary import summarize_users, user_revenue
 from rows import by_user, raw_rows
 
-# The project's ten-event seed: five users, two pending events that still count.
-SEED = [
-    ("1", "purchase", "u001", "49.99", "completed", "2024-01-15 10:30:00"),
-    ("2", "purchase", "u002", "120.00", "completed", "2024-01-16 14:20:00"),
-    ("3", "refund", "u001", "49.99", "completed", "2024-01-17 09:15:00"),
-    ("4", "purchase", "u003", "75.50", "pending", "2024-01-18 11:00:00"),
-    ("5", "purchase", "u002", "200.00", "completed", "2024-01-19 16:45:00"),
-    ("6", "refund", "u003", "75.50", "completed", "2024-01-20 08:30:00"),
-    ("7", "purchase", "u004", "35.00", "completed", "2024-01-21 13:00:00"),
-    ("8", "purchase", "u001", "95.00", "completed", "2024-01-22 15:00:00"),
-    ("9", "purchase", "u005", "150.00", "pending", "2024-01-23 10:30:00"),
-    ("10", "purchase", "u004", "60.00", "completed", "2024-01-24 09:00:00"),
-]
-
-
-def test_seed_mart(spark):
-    mart = by_user(user_revenue(summarize_users(stage_valid(raw_rows(spark, SEED))), dt.datetime(2025, 4, 1)))
-    want = {
-        "u001": (2, 1, 144.99, 49.99, 95.00, dt.datetime(2024, 1, 22, 15, 0)),
-        "u002": (2, 0, 320.00, 0.0, 320.00, dt.datetime(2024, 1, 19, 16, 45)),
-        "u003": (1, 1, 75.50, 75.50, 0.0, dt.datetime(2024, 1, 20, 8, 30)),
-        "u004": (2, 0, 95.00, 0.0, 95.00, dt.datetime(2024, 1, 24, 9, 0)),
-        "u005": (1, 0, 150.00, 0.0, 150.00, dt.datetime(2024, 1, 23, 10, 30)),
+def test_mart_of_purchases_and_refunds(spark):
+    """Two buyers, one with refunds beyond their purchases; pending and failed events count as well."""
+    events = [
+        ("11", "purchase", "ada", "12.5", "completed", "2024-06-02 07:00:00"),
+        ("12", "purchase", "ada", "7.5", "failed", "2024-05-30 22:10:00"),
+        ("13", "refund", "ada", "4", "pending", "2024-06-01 00:00:01"),
+        ("14", "purchase", "bo", "1", "completed", "2024-02-29 12:00:00"),
+        ("15", "refund", "bo", "3", "completed", "2024-03-01 12:00:00"),
+    ]
+    mart = by_user(user_revenue(summarize_users(stage_valid(raw_rows(spark, events))), dt.datetime(2024, 7, 1)))
+    measures = ["purchase_count", "refund_count", "gross_revenue", "total_refunds", "net_revenue", "last_event_at"]
+    assert {user: tuple(row[m] for m in measures) for user, row in mart.items()} == {
+        "ada": (2, 1, 20.0, 4.0, 16.0, dt.datetime(2024, 6, 2, 7)),
+        "bo": (1, 1, 1.0, 3.0, -2.0, dt.datetime(2024, 3, 1, 12)),
     }
-    assert set(mart) == set(want)
-    for user, (p, r, g, t, n, last) in want.items():
-        row = mart[user]
-        assert (row["purchase_count"], row["refund_count"], row["last_event_at"]) == (p, r, last)
-        assert abs(row["gross_revenue"] - g) < 1e-9 and abs(row["total_refunds"] - t) < 1e-9
-        assert abs(row["net_revenue"] - n) < 1e-9
-    stamps = {r["refreshed_at"] for r in mart.values()}
-    assert len(stamps) == 1
+    assert len({row["refreshed_at"] for row in mart.values()}) == 1
 
 
 def test_nulls_unknown_types_and_status(spark):
