@@ -105,16 +105,21 @@ def learn_tag_costs(pages: DataFrame, html_column: str = "html", sample: int = L
     """Cost of each tag in words, from at most ``sample`` pages that mark their article.
 
     It is low for tags that stand in articles and rises to 1.5 for tags that
-    never do.  Which pages are taken depends on their content only.
+    never do.  The pages taken are those with the smallest hashes, copies once;
+    only hashes are shuffled to find them.
     """
     labelled = pages.select(F.col(html_column).alias("html")).filter(F.col("html").rlike("(?i)<(article|main)[ >]"))
-    chosen = labelled.orderBy(F.xxhash64("html")).limit(sample)
+    labelled = labelled.withColumn("page", F.xxhash64("html"))
+    last = labelled.select("page").distinct().orderBy("page").limit(sample).agg(F.max("page")).first()[0]
+    if last is None:
+        return {}
 
     @F.pandas_udf("array<struct<tag:string,inside:boolean,n:long>>")
     def tags(texts: pd.Series) -> pd.Series:
         return texts.map(lambda page: [{"tag": t, "inside": i, "n": n} for (t, i), n in count_tags(page).items()])
 
-    counted = chosen.select(F.explode(tags("html")).alias("at")).groupBy("at.tag").agg(
+    chosen = labelled.filter(F.col("page") <= last).select("page", tags("html").alias("tags")).dropDuplicates(["page"])
+    counted = chosen.select(F.explode("tags").alias("at")).groupBy("at.tag").agg(
         F.sum(F.when(F.col("at.inside"), F.col("at.n")).otherwise(0)).alias("inside"), F.sum("at.n").alias("n")
     )
     return {row.tag: 1.5 * (1 - row.inside / row.n) for row in counted.collect() if row.n >= 10}
