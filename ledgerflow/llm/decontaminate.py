@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import bound, stored, text_key
+from ledgerflow.llm.tables import bound, text_key
+from ledgerflow.session import stored
 
 WINDOW_WORDS = 10
 ANCHOR_WORDS = 3

@@ -16,6 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.session import stored
+
 DOCUMENTS_PER_TASK = 4096
 SCHEMA = (
     "sequence_id long, n_tokens long, "
@@ -105,6 +107,7 @@ def pack(docs: DataFrame, capacity: int = 2048) -> DataFrame:
     is in the result: whole, or cut into pieces with their start and length in
     tokens.  Documents without tokens take part with an empty piece.
     """
+    docs = stored(docs.select(F.col("doc_id").cast("long"), "n_tokens", "source", "cluster"), "packable")
     tasks = max(1, math.ceil(docs.count() / DOCUMENTS_PER_TASK))
 
     def pack_task(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,8 +124,7 @@ def pack(docs: DataFrame, capacity: int = 2048) -> DataFrame:
         ]
         yield pa.RecordBatch.from_pylist(rows, schema=ARROW_SCHEMA)
 
-    dealt = docs.select(F.col("doc_id").cast("long"), "n_tokens", "source", "cluster").repartition(tasks)
-    return dealt.mapInArrow(pack_task, SCHEMA)
+    return docs.repartition(tasks).mapInArrow(pack_task, SCHEMA)
 
 
 def packable(docs: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
-from ledgerflow.llm.tables import stored, text_key
+from ledgerflow.llm.tables import text_key
+from ledgerflow.session import stored
 
 BITS = 64
 PIECE_SHINGLES = 1 << 16
