@@ -43,35 +43,45 @@ def _events():
     ]
 
 
-def _literal_replay(spark, raw):
+@pytest.fixture(scope="module")
+def literal(spark):
+    """The literal loop over the events: the final mart's rows, and per day (users written, NULL rows written, mart rows, mark)."""
+    raw = raw_rows(spark, _events())
     days = sorted({r.ingested_at.date() for r in raw.collect()})
-    day, mart = days[0], None
+    day, mart, log = days[0], None, {}
     while day <= days[-1]:
         nxt = day + dt.timedelta(days=1)
         seen = raw.where(raw.ingested_at < dt.datetime.combine(nxt, dt.time()))
         run_at = dt.datetime.combine(nxt, dt.time(), tzinfo=dt.timezone.utc)
         new = refresh(user_revenue_mart(seen, run_at), mart, ["user_id"], "last_event_at")
-        mart = spark.createDataFrame(new.collect(), new.schema)
+        rows = new.collect()
+        mart = spark.createDataFrame(rows, new.schema)
+        fresh = [r for r in rows if r.refreshed_at == run_at.replace(tzinfo=None)]
+        marks = [r.last_event_at for r in rows if r.last_event_at is not None]
+        log[day] = (
+            {r.user_id for r in fresh if r.user_id is not None},
+            sum(r.user_id is None for r in fresh),
+            len(rows),
+            max(marks) if marks else None,
+        )
         day = nxt
-    return mart
+    return rows_of(rows), log
 
 
 @pytest.mark.parametrize("days_per_step", [1, 3, 92])
-def test_stepped_replay_equals_daily_loop(spark, days_per_step):
+def test_stepped_replay_equals_daily_loop(spark, literal, days_per_step):
     raw = raw_rows(spark, _events())
-    want = rows_of(_literal_replay(spark, raw).collect())
     got = replay_daily(spark, raw, run_folder(spark, "replay-test"), days_per_step=days_per_step)
-    assert diff_rows(rows_of(got.collect()), want) == []
+    assert diff_rows(rows_of(got.collect()), literal[0]) == []
 
 
-def test_restart_resumes_after_last_day(spark):
+def test_restart_resumes_after_last_day(spark, literal):
     raw = raw_rows(spark, _events())
     folder = run_folder(spark, "replay-restart")
     early = raw.where(raw.ingested_at < dt.datetime(2024, 1, 6))
     replay_daily(spark, early, folder, days_per_step=2)
     resumed = replay_daily(spark, raw, folder, days_per_step=2)
-    want = rows_of(_literal_replay(spark, raw).collect())
-    assert diff_rows(rows_of(resumed.collect()), want) == []
+    assert diff_rows(rows_of(resumed.collect()), literal[0]) == []
 
 
 def test_stop_within_a_day_loses_no_later_arrival(spark):
@@ -85,10 +95,9 @@ def test_stop_within_a_day_loses_no_later_arrival(spark):
     replay_daily(spark, raw.where(raw.ingested_at <= noon), folder, days_per_step=3)
     resumed = replay_daily(spark, raw, folder, days_per_step=3)
     again = replay_daily(spark, raw, folder, days_per_step=3)
-    want = rows_of(_literal_replay(spark, raw).collect())
+    want = rows_of(replay_daily(spark, raw, whole).collect())
     assert diff_rows(rows_of(resumed.collect()), want) == []
     assert diff_rows(rows_of(again.collect()), want) == []
-    replay_daily(spark, raw, whole)
     writes = [rows_of(replay_writes(spark, f).collect()) for f in (folder, whole)]
     assert diff_rows(*writes) == []
 
@@ -103,29 +112,6 @@ def test_drift_lists_missed_users(spark):
     assert all(r.in_full for r in users.values())
 
 
-def _literal_day_log(spark, raw):
-    """Per ingestion day of the literal loop: (users written, NULL rows written, mart rows, mark)."""
-    days = sorted({r.ingested_at.date() for r in raw.collect()})
-    day, mart, log = days[0], None, {}
-    while day <= days[-1]:
-        nxt = day + dt.timedelta(days=1)
-        seen = raw.where(raw.ingested_at < dt.datetime.combine(nxt, dt.time()))
-        run_at = dt.datetime.combine(nxt, dt.time(), tzinfo=dt.timezone.utc)
-        new = refresh(user_revenue_mart(seen, run_at), mart, ["user_id"], "last_event_at")
-        mart = spark.createDataFrame(new.collect(), new.schema)
-        rows = mart.collect()
-        fresh = [r for r in rows if r.refreshed_at == run_at.replace(tzinfo=None)]
-        marks = [r.last_event_at for r in rows if r.last_event_at is not None]
-        log[day] = (
-            {r.user_id for r in fresh if r.user_id is not None},
-            sum(r.user_id is None for r in fresh),
-            len(rows),
-            max(marks) if marks else None,
-        )
-        day = nxt
-    return log
-
-
 def _expected_steps(log, audit):
     want = []
     for a in audit:
@@ -137,13 +123,13 @@ def _expected_steps(log, audit):
 
 
 @pytest.mark.parametrize("days_per_step", [1, 4])
-def test_replay_audit_matches_the_daily_loop(spark, days_per_step):
+def test_replay_audit_matches_the_daily_loop(spark, literal, days_per_step):
     raw = raw_rows(spark, _events())
     folder = run_folder(spark, "replay-audit")
     replay_daily(spark, raw, folder, days_per_step=days_per_step)
     audit = sorted(replay_audit(spark, folder).collect(), key=lambda r: r.step)
     got = [(a.step, a.users_written, a.null_user_rows_written, a.mart_rows, a.mark) for a in audit]
-    assert got == _expected_steps(_literal_day_log(spark, raw), audit)
+    assert got == _expected_steps(literal[1], audit)
     # Steps cover consecutive days from the first arrival to the last, once each.
     assert audit[0].first_day == dt.date(2024, 1, 1) and audit[-1].last_day == dt.date(2024, 1, 14)
     for prev, nxt in zip(audit, audit[1:]):
