@@ -122,14 +122,8 @@ def _steps(spark: SparkSession, folder: str) -> list[Row]:
     return [row for row in rows if row.complete or row is rows[-1]]
 
 
-def _write_step(
-    spark: SparkSession, folder: str, step: int, first: dt.date, last: dt.date, complete: bool, tables: dict[str, DataFrame]
-) -> Row:
-    """Write the last tables of a step, then record the step."""
-    path = f"{folder}/steps/step-{step:05d}-{uuid.uuid4().hex[:8]}"
-    for name, df in tables.items():
-        df.write.parquet(f"{path}/{name}")
-    row = Row(step=step, first_day=first, last_day=last, complete=complete, path=path)
+def _record(spark: SparkSession, folder: str, row: Row) -> Row:
+    """Record a step whose tables are all written."""
     spark.createDataFrame([row], PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/progress")
     return row
 
@@ -171,15 +165,19 @@ def replay_daily(spark: SparkSession, raw: DataFrame, folder: str, days_per_step
         else:
             end = min(newest - dt.timedelta(days=1), start + dt.timedelta(days=days_per_step - 1))
         days = _day_slice(partials, start, end)
+        path = f"{folder}/steps/step-{number:05d}-{uuid.uuid4().hex[:8]}"
         if done is None:
-            totals = _merge(days)
-            mart, writes = _mart_rows(totals, F.lit(start)), totals.select(F.lit(start).alias("day"), "user_id", *TOTALS)
+            _merge(days).write.parquet(f"{path}/totals")
+            totals = spark.read.parquet(f"{path}/totals")
+            totals.select(F.lit(start).alias("day"), "user_id", *TOTALS).write.parquet(f"{path}/writes")
+            mart = _mart_rows(totals, F.lit(start))
         else:
             before, mart = spark.read.parquet(f"{done.path}/totals"), spark.read.parquet(f"{done.path}/mart")
-            writes = stored(step_writes(days, before, mart, start), "replay-writes")
-            mart = upsert(mart, _last_writes(writes), ["user_id"])
-            totals = _merge(before.unionByName(days.drop("day")))
-        done = _write_step(spark, folder, number, start, end, end < newest, {"writes": writes, "mart": mart, "totals": totals})
+            _merge(before.unionByName(days.drop("day"))).write.parquet(f"{path}/totals")
+            step_writes(days, before, mart, start).write.parquet(f"{path}/writes")
+            mart = upsert(mart, _last_writes(spark.read.parquet(f"{path}/writes")), ["user_id"])
+        mart.write.parquet(f"{path}/mart")
+        done = _record(spark, folder, Row(step=number, first_day=start, last_day=end, complete=end < newest, path=path))
         number, start = number + 1, end + dt.timedelta(days=1)
     return spark.read.parquet(f"{done.path}/mart")
 
