@@ -31,14 +31,14 @@ FURNITURE_NAMES = {
     "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
     "notices", "popup", "promo", "promotion", "related", "replies", "share", "sharing", "sidebar", "signup", "social", "sponsor",
     "sponsored", "subscribe", "widget",
-}
+}
 # Elements without content, which have no closing tag.
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements inside a line of text; all others begin and end a block.
 INLINE_TAGS = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
-}
+}
 
 TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z)

@@ -210,7 +210,7 @@ def _build_level(model: NgramModel, train: DataFrame, folder: str) -> None:
             arrays = {
                 "low": pointers.low, "high": pointers.high, "ones_before": pointers.ones_before,
                 "words": words.astype(np.uint32), "counts": counts.astype(np.uint32), "codes": _coded(share), "rest": _coded(rest),
-            }
+            }
         uri, layout = write_arrays(folder, arrays) if len(keys) else ("", {})
         return pa.table({"first": [str(first)], "n": [len(keys)], "tokens": [tokens], "uri": [uri], "layout": [json.dumps(layout)]})
 
