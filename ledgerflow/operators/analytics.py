@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.measures import PURCHASE, REFUND, amount_of, count_of, summary_measures
 from ledgerflow.functions.parsing import normalized, time_ok_sql
-from ledgerflow.operators.staging import stage_valid, with_reason
+from ledgerflow.operators.staging import dedupe_latest, stage_valid, with_reason
 
 
 def _typed(kind: str) -> Column:
@@ -270,3 +270,64 @@ def user_revenue_as_of(raw: DataFrame, first: dt.date = AS_OF_FIRST, last: dt.da
         "total_refunds",
         (F.col("gross_revenue") - F.col("total_refunds")).alias("net_revenue"),
     )
+
+
+def refund_purchase_link(raw: DataFrame) -> DataFrame:
+    """Each refund with the user's latest purchase up to its time, if any.
+
+    Of several purchases at that time the one with the greatest event id
+    counts.  Purchases are searched within the refund's day, and earlier days
+    through one row per user and day, so no task holds all events of a user.
+    """
+    events = dedupe_latest(raw).where(
+        F.col("user_id").isNotNull() & F.col("updated_at").isNotNull() & F.col("event_type").isin(PURCHASE, REFUND)
+    )
+    purchase = F.when(_typed(PURCHASE), F.struct("updated_at", "event_id", "amount"))
+    events = events.select("user_id", F.to_date("updated_at").alias("day"), "updated_at", "event_id", "amount", "event_type", purchase.alias("purchase"))
+    days = events.groupBy("user_id", "day").agg(F.max("purchase").alias("last"))
+    before = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("user_id", "day", F.max("last").over(before).alias("earlier"))
+    so_far = Window.partitionBy("user_id", "day").orderBy("updated_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    refunds = events.withColumn("today", F.max("purchase").over(so_far)).where(_typed(REFUND))
+    linked = refunds.join(days, ["user_id", "day"]).withColumn("found", F.coalesce("today", "earlier"))
+    return linked.select(
+        F.col("event_id").alias("refund_id"),
+        "user_id",
+        F.col("amount").alias("refund_amount"),
+        F.col("found.event_id").alias("purchase_id"),
+        F.col("found.amount").alias("purchase_amount"),
+        F.expr("timestampdiff(SECOND, found.updated_at, updated_at)").alias("seconds_to_refund"),
+    )
+
+
+def revenue_restatement(raw: DataFrame) -> DataFrame:
+    """Revenue per month of event time as known at each month start, and its change since the month start before.
+
+    What is known at a point is the latest version of each event among the
+    rows that arrived before it.  Versions are first summed by the span of
+    points at which they were the latest; only those few sums are spread over
+    the points.
+    """
+
+    def month_after(time: Column) -> Column:
+        return F.add_months(F.trunc(time, "month"), 1)
+
+    last_point = raw.agg(month_after(F.max("ingested_at"))).scalar()
+    versions = dedupe_latest(raw, F.trunc("ingested_at", "month")).withColumn("known_from", month_after(F.col("ingested_at")))
+    of_event = Window.partitionBy("event_id").orderBy("known_from")
+    versions = versions.withColumn("replaced", F.lead("known_from").over(of_event))
+    counted = versions.where(F.col("updated_at").isNotNull() & F.col("event_type").isin(PURCHASE, REFUND))
+    spans = counted.groupBy("known_from", "replaced", F.trunc("updated_at", "month").alias("month")).agg(
+        count_of(PURCHASE).alias("purchase_count"),
+        count_of(REFUND).alias("refund_count"),
+        _sum_or_zero(PURCHASE).alias("gross_revenue"),
+        _sum_or_zero(REFUND).alias("total_refunds"),
+    )
+    points = F.sequence("known_from", F.coalesce(F.add_months("replaced", -1), last_point), F.expr("INTERVAL 1 MONTH"))
+    measures = ["purchase_count", "refund_count", "gross_revenue", "total_refunds"]
+    known = spans.withColumn("as_of", F.explode(points)).groupBy("as_of", "month").agg(*[F.sum(m).alias(m) for m in measures])
+    known = known.withColumn("net_revenue", F.col("gross_revenue") - F.col("total_refunds"))
+    of_month = Window.partitionBy("month").orderBy("as_of")
+    follows = F.lag("as_of").over(of_month) == F.add_months("as_of", -1)
+    before = F.when(follows, F.lag("net_revenue").over(of_month)).otherwise(F.lit(0.0))
+    return known.select("as_of", "month", *measures, "net_revenue", F.round(F.col("net_revenue") - before, 2).alias("net_change"))

@@ -4,9 +4,10 @@ A rule passes when it finds no violation.  Failures are counted in the
 rule's own unit: rows for ``not_null``, distinct values for ``unique`` and
 ``accepted_values``.  An empty relation passes everything.
 
-The report evaluates all rules of one relation with one aggregate for the
-row-level rules and one grouped aggregate per ``unique`` column, then
-stacks the results; only the small result comes back to Python.
+The report first counts the rows of a relation per combination of the
+columns with accepted values; that small table decides all row-level rules.
+Each ``unique`` column takes one grouped aggregate.  Raw and staged events
+are checked together, since staging only drops rows and casts values.
 """
 
 from __future__ import annotations
@@ -14,9 +15,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.parsing import valid_sql
+
 
 def null_rows(df: DataFrame, column: str) -> DataFrame:
     """Rows where ``column`` is NULL, unchanged (an empty string is not NULL)."""
@@ -89,41 +92,64 @@ DECLARED_RULES: tuple[Rule, ...] = tuple(
     )
 )
 
-REPORT_SCHEMA = "relation string, column_name string, rule string, failures bigint"
+# Columns that staging renames.
+RAW_NAMES = {"event_id": "id"}
 
 
-def _relation_failures(name: str, df: DataFrame, rules: Sequence[Rule]) -> list[DataFrame]:
-    parts: list[DataFrame] = []
-    row_rules = [r for r in rules if r.rule in ("not_null", "accepted_values")]
-    if row_rules:
-        exprs = []
-        for i, r in enumerate(row_rules):
-            c = F.col(r.column)
-            if r.rule == "not_null":
-                exprs.append(F.count_if(c.isNull()).alias(f"f{i}"))
-            else:
-                outside = c.isNotNull() & ~c.isin(list(r.values))
-                exprs.append(F.count_distinct(F.when(outside, c)).alias(f"f{i}"))
-        agg = df.agg(*exprs)
-        stacked = ", ".join(
-            f"'{r.column}', '{r.rule}', CAST(f{i} AS BIGINT)" for i, r in enumerate(row_rules)
-        )
-        parts.append(
-            agg.selectExpr(f"stack({len(row_rules)}, {stacked}) AS (column_name, rule, failures)")
-            .select(F.lit(name).alias("relation"), "column_name", "rule", "failures")
-        )
-    for r in rules:
-        if r.rule == "unique":
-            failures = duplicate_values(df, r.column).agg(F.count(F.lit(1)).alias("failures"))
-            parts.append(
-                failures.select(
-                    F.lit(name).alias("relation"),
-                    F.lit(r.column).alias("column_name"),
-                    F.lit("unique").alias("rule"),
-                    F.col("failures").cast("bigint"),
-                )
-            )
-    return parts
+def failed_row_rule() -> Column:
+    """The first declared rule that a readable raw event fails by itself, NULL if none."""
+    filled = [(F.col(c).isNull(), f"null_{c}") for c in ("event_type", "user_id", "amount", "status", "updated_at")]
+    accepted = [(~F.col(c).isin(list(values)), f"unexpected_{c}") for c, values in (("event_type", EVENT_TYPES), ("status", STATUSES))]
+    return F.coalesce(*[F.when(failed, F.lit(reason)) for failed, reason in filled + accepted])
+
+
+def _profile(df: DataFrame, rules: Sequence[Rule], *by: Column) -> DataFrame:
+    """Rows and NULLs per combination of the columns with accepted values."""
+    checked = sorted({r.column for r in rules if r.rule == "accepted_values"})
+    nulls = sorted({r.column for r in rules if r.rule == "not_null"})
+    return df.groupBy(*checked, *by).agg(F.count("*").alias("n_rows"), *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in nulls])
+
+
+def _row_failures(rule: Rule, column: str, among: Column) -> Column:
+    """Failures of a row-level rule, as an aggregate over those rows of a profile that ``among`` picks."""
+    if rule.rule == "not_null":
+        return F.coalesce(F.sum(F.when(among, F.col(f"null_{column}"))), F.lit(0))
+    return F.count_distinct(F.when(among & ~F.col(column).isin(list(rule.values)), F.col(column)))
+
+
+def _report(df: DataFrame, failures: Sequence[tuple[Rule, Column]]) -> DataFrame:
+    """One aggregate over ``df``, turned into one row per rule."""
+    counted = df.agg(*[c.cast("bigint").alias(f"f{i}") for i, (_, c) in enumerate(failures)])
+    rows = [
+        F.struct(F.lit(r.relation).alias("relation"), F.lit(r.column).alias("column_name"), F.lit(r.rule).alias("rule"), F.col(f"f{i}").alias("failures"))
+        for i, (r, _) in enumerate(failures)
+    ]
+    return counted.select(F.inline(F.array(*rows))).withColumn("passed", F.col("failures") == 0)
+
+
+def event_report(raw: DataFrame) -> DataFrame:
+    """The report on raw events and on their readable rows as staged, from two scans.
+
+    A staged value is NULL exactly where the readable text is, so the counts
+    per readability decide the rules of both.
+    """
+    rules = [r for r in DECLARED_RULES if r.relation in ("raw_events", "stg_events")]
+    rules = [(r, RAW_NAMES.get(r.column, r.column), r.relation == "stg_events") for r in rules]
+    by_row = [rule for rule in rules if rule[0].rule != "unique"]
+    profile = _profile(raw, [Rule("raw_events", c, r.rule) for r, c, _ in by_row], F.expr(valid_sql()).alias("readable"))
+    row_failures = [(r, _row_failures(r, c, F.col("readable") if staged else F.lit(True))) for r, c, staged in by_row]
+    ids = raw.where(F.col("id").isNotNull()).groupBy("id").agg(F.count("*").alias("n"), F.count_if(F.expr(valid_sql())).alias("n_readable"))
+    # Texts of one event id can differ in white space; unreadable ids have no readable rows.
+    ids = ids.groupBy(F.expr("try_cast(id AS BIGINT)")).agg(F.count_if(F.col("n") > 1).alias("repeated"), F.sum("n_readable").alias("n_staged"))
+    repeats = {False: F.coalesce(F.sum("repeated"), F.lit(0)), True: F.count_if(F.col("n_staged") > 1)}
+    id_failures = [(r, repeats[staged]) for r, _, staged in rules if r.rule == "unique"]
+    return _report(profile, row_failures).unionByName(_report(ids, id_failures))
+
+
+def _relation_report(df: DataFrame, rules: Sequence[Rule]) -> list[DataFrame]:
+    by_row = [r for r in rules if r.rule != "unique"]
+    parts = [_report(_profile(df, by_row), [(r, _row_failures(r, r.column, F.lit(True))) for r in by_row])] if by_row else []
+    return parts + [_report(duplicate_values(df, r.column), [(r, F.count("*"))]) for r in rules if r.rule == "unique"]
 
 
 def quality_report(relations: Mapping[str, DataFrame], rules: Sequence[Rule] = DECLARED_RULES) -> DataFrame:
@@ -135,10 +161,10 @@ def quality_report(relations: Mapping[str, DataFrame], rules: Sequence[Rule] = D
     for name, df in relations.items():
         mine = [r for r in rules if r.relation == name]
         if mine:
-            parts.extend(_relation_failures(name, df, mine))
+            parts.extend(_relation_report(df, mine))
     if not parts:
         raise ValueError("no rule applies to the given relations")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("passed", F.col("failures") == 0)
+    return out

@@ -80,14 +80,15 @@ def _by_event(rows: DataFrame) -> DataFrame:
     return rows.withColumn("event_id", F.expr(P.event_id_sql())).repartition("event_id")
 
 
-def dedupe_latest(raw: DataFrame) -> DataFrame:
+def dedupe_latest(raw: DataFrame, *within: str | Column) -> DataFrame:
     """One staged row per non-NULL event id: its most recently ingested version.
 
     Ties on arrival go to the version whose status, then amount text, then
     user sorts last (NULL lowest), so the result does not depend on row order.
+    With ``within``, each event has one such row per value of those columns.
     """
     rows = _by_event(valid_rows(raw).where(F.col("id").isNotNull()))
-    latest = rows.groupBy("event_id").agg(
+    latest = rows.groupBy("event_id", *within).agg(
         F.max(F.struct(*_version_order())).alias("v")
     )
     return latest.select(
@@ -101,6 +102,13 @@ def dedupe_latest(raw: DataFrame) -> DataFrame:
     )
 
 
+def latest_raw_rows(raw: DataFrame) -> DataFrame:
+    """The raw rows, still as text, that :func:`dedupe_latest` keeps."""
+    rows = _by_event(valid_rows(raw).where(F.col("id").isNotNull()))
+    latest = rows.groupBy("event_id").agg(F.max(F.struct(*_version_order(), "id", "source_file")).alias("v"))
+    return latest.select(*[F.col(f"v.{name}") for name in RAW_COLUMNS])
+
+
 def correction_history(raw: DataFrame) -> DataFrame:
     """Events delivered in more than one distinct staged version.
 

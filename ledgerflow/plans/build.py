@@ -10,15 +10,17 @@ review environment never writes where production reads.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.parsing import staged_select_sql, valid_sql
+from ledgerflow.operators.history import extend_history
 from ledgerflow.operators.incremental import refresh, restrict_to, sync_columns, touched_keys, upsert
-from ledgerflow.operators.quality import DECLARED_RULES, quality_report
-from ledgerflow.operators.staging import quarantined, split_events
+from ledgerflow.operators.quality import DECLARED_RULES, failed_row_rule, quality_report
+from ledgerflow.operators.staging import latest_raw_rows, quarantined, split_events
 from ledgerflow.operators.summary import summarize_users, user_revenue
 from ledgerflow.session import stored, work_root
 from ledgerflow.sources.environments import Env
@@ -29,17 +31,23 @@ from ledgerflow.sources.store import TableStore
 SEED_LAYER, STAGING_LAYER, MART_LAYER = "seeds", "staging", "marts"
 QUARANTINE_LAYER, REPORT_LAYER = "quarantine", "reports"
 RAW, STAGED, SUMMARY, MART = "raw_events", "stg_events", "int_user_event_summary", "fct_user_revenue"
+SET_ASIDE, HISTORY = "set_aside_events", "event_versions"
 
 
 @dataclass(frozen=True)
 class Layers:
-    """Where one environment keeps each layer."""
+    """Where one environment keeps each layer.
+
+    ``databases`` names the layers with a database of their own, which only
+    production uses.
+    """
 
     env: Env
     store: TableStore
+    databases: Mapping[str, str] = field(default_factory=dict)
 
     def where(self, layer: str) -> tuple[str, str]:
-        return self.env.database_for(), self.env.schema_for(layer)
+        return self.env.database_for(self.databases.get(layer)), self.env.schema_for(layer)
 
     def table(self, layer: str, name: str) -> DataFrame:
         return self.store.table(*self.where(layer), name)
@@ -172,6 +180,42 @@ def gated_build(spark: SparkSession, raw: DataFrame, layers: Layers, run_at: dt.
     return spark.createDataFrame(results, GATE_SCHEMA)
 
 
+class FailedChecks(RuntimeError):
+    """A layer of a release failed its declared checks."""
+
+
+def release(spark: SparkSession, raw: DataFrame, layers: Layers, run_at: dt.datetime | None = None) -> DataFrame:
+    """Gated build of the mart from the latest versions of events that pass every declared row rule.
+
+    The other events and the unreadable rows are stored with their reason; an
+    older version never takes the place of one that is set aside.  A layer
+    that fails its checks fails the release and leaves an existing mart as it was.
+    """
+    latest = stored(latest_raw_rows(raw).withColumn("reason", failed_row_rule()), "release-events")
+    set_aside = latest.where(F.col("reason").isNotNull()).unionByName(quarantined(raw).select(latest.columns))
+    layers.publish_table(set_aside, QUARANTINE_LAYER, SET_ASIDE)
+    report = gated_build(spark, latest.where(F.col("reason").isNull()).drop("reason"), layers, run_at)
+    failed = [row.layer for row in report.where("status = 'failed'").collect()]
+    if failed:
+        raise FailedChecks(f"declared checks failed in layer {failed[0]}")
+    return layers.table(MART_LAYER, MART)
+
+
+def refresh_event_history(raw: DataFrame, layers: Layers, until: dt.datetime | None = None) -> DataFrame:
+    """Bring the stored version history up to the rows that arrived before ``until``.
+
+    Only rows past the newest version's start are read.  Those among them that
+    an earlier run has seen changed nothing then and change nothing again.
+    """
+    history = layers.table(MART_LAYER, HISTORY) if layers.exists(MART_LAYER, HISTORY) else None
+    newest = history.agg(F.max("valid_from")).first()[0] if history is not None else None
+    if newest is not None:
+        raw = raw.where(F.col("ingested_at") > F.lit(str(newest)).cast("timestamp_ntz"))
+    if until is not None:
+        raw = raw.where(F.col("ingested_at") < F.lit(str(until)).cast("timestamp_ntz"))
+    return layers.publish_table(extend_history(raw, history), MART_LAYER, HISTORY)
+
+
 PUBLISH_SCHEMA = "layer string, database_name string, schema_name string, relation_name string, row_count bigint"
 
 

@@ -467,7 +467,78 @@ SELECT 'mart', CASE WHEN src > 0 OR stg > 0 THEN 'skipped' WHEN mart > 0 THEN 'f
        CAST(CASE WHEN src > 0 OR stg > 0 THEN NULL ELSE mart END AS BIGINT) FROM layers"""
 
 # Query name -> reference SQL, for the jobs whose result SQL states exactly.
+EVENT_VERSION_SPANS = f"""
+WITH {_STAGED},
+arrived AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY event_id, ingested_at ORDER BY status DESC NULLS LAST,
+                                     raw_amount DESC NULLS LAST, user_id DESC NULLS LAST) AS rn
+        FROM staged WHERE event_id IS NOT NULL)
+    WHERE rn = 1
+),
+compared AS (
+    SELECT *, lag(row(event_type, user_id, amount, status, updated_at)) OVER (PARTITION BY event_id ORDER BY ingested_at) AS before
+    FROM arrived
+)
+SELECT event_id, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) AS version,
+       event_type, user_id, amount, status, updated_at, ingested_at AS valid_from,
+       lead(ingested_at) OVER (PARTITION BY event_id ORDER BY ingested_at) AS valid_to
+FROM compared WHERE row(event_type, user_id, amount, status, updated_at) IS DISTINCT FROM before"""
+
+REFUNDS_WITH_PURCHASES = f"""
+WITH {_STAGED}, {_LATEST_VERSIONS},
+timed AS (SELECT * FROM latest WHERE user_id IS NOT NULL AND updated_at IS NOT NULL),
+linked AS (
+    SELECT r.event_id AS refund_id, r.user_id, r.amount AS refund_amount, p.event_id AS purchase_id, p.amount AS purchase_amount,
+           date_diff('second', p.updated_at, r.updated_at) AS seconds_to_refund,
+           row_number() OVER (PARTITION BY r.event_id ORDER BY p.updated_at DESC, p.event_id DESC) AS rn
+    FROM (SELECT * FROM timed WHERE event_type = 'refund') r
+    LEFT JOIN (SELECT * FROM timed WHERE event_type = 'purchase') p ON p.user_id = r.user_id AND p.updated_at <= r.updated_at
+)
+SELECT refund_id, user_id, refund_amount, purchase_id, purchase_amount, seconds_to_refund FROM linked WHERE rn = 1"""
+
+REVENUE_AS_KNOWN_AT_MONTH_STARTS = f"""
+WITH {_STAGED},
+points AS (
+    SELECT unnest(generate_series(date_trunc('month', min(ingested_at)) + INTERVAL 1 MONTH,
+                                  date_trunc('month', max(ingested_at)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS as_of
+    FROM (SELECT CAST(ingested_at AS TIMESTAMP) AS ingested_at FROM raw_events)
+),
+known AS (
+    SELECT * FROM (
+        SELECT as_of, staged.*, row_number() OVER (PARTITION BY as_of, event_id ORDER BY ingested_at DESC, status DESC NULLS LAST,
+                                                   raw_amount DESC NULLS LAST, user_id DESC NULLS LAST) AS rn
+        FROM points JOIN staged ON ingested_at < as_of WHERE event_id IS NOT NULL)
+    WHERE rn = 1 AND updated_at IS NOT NULL AND event_type IN ('purchase', 'refund')
+),
+monthly AS (
+    SELECT as_of, CAST(date_trunc('month', updated_at) AS DATE) AS month,
+           count(*) FILTER (WHERE event_type = 'purchase') AS purchase_count,
+           count(*) FILTER (WHERE event_type = 'refund') AS refund_count,
+           coalesce(sum(amount) FILTER (WHERE event_type = 'purchase'), 0) AS gross_revenue,
+           coalesce(sum(amount) FILTER (WHERE event_type = 'refund'), 0) AS total_refunds
+    FROM known GROUP BY ALL
+)
+SELECT CAST(m.as_of AS DATE) AS as_of, m.month, m.purchase_count, m.refund_count, m.gross_revenue, m.total_refunds,
+       m.gross_revenue - m.total_refunds AS net_revenue,
+       round(m.gross_revenue - m.total_refunds - coalesce(b.gross_revenue - b.total_refunds, 0), 2) AS net_change
+FROM monthly m LEFT JOIN monthly b ON b.month = m.month AND b.as_of = m.as_of - INTERVAL 1 MONTH"""
+
+RELEASED_USER_REVENUE = f"""
+WITH {_STAGED}, {_LATEST_VERSIONS},
+passing AS (
+    SELECT * FROM latest
+    WHERE event_type IN ('purchase', 'refund') AND status IN ('completed', 'pending', 'failed')
+      AND user_id IS NOT NULL AND amount IS NOT NULL AND updated_at IS NOT NULL
+),
+summary AS ({_summary_of('passing')})
+SELECT *, {RUN_AT_SQL} AS refreshed_at FROM summary"""
+
 EXPECTED = {
+    "event_version_history": EVENT_VERSION_SPANS,
+    "refund_purchase_link": REFUNDS_WITH_PURCHASES,
+    "revenue_restatement": REVENUE_AS_KNOWN_AT_MONTH_STARTS,
+    "production_release": RELEASED_USER_REVENUE,
     "user_event_summary": USER_EVENT_SUMMARY,
     "build_user_revenue": USER_REVENUE_MART,
     "check_not_null": RAW_ROWS_WITHOUT_USER,

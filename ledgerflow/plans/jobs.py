@@ -37,8 +37,11 @@ TRIM_DAYS = 1
 # The production target and the review target that rehearses against it.
 PRODUCTION = Env("prod", "analytics", "dbt_prod")
 REVIEW = Env("check", "analytics_ci", "dbt_pr_ci")
-# Review environment that the publishing job writes to.
+# Environment targets that the publishing job and the release write to.
 PUBLISH_TARGET_ID = 6
+RELEASE_TARGET_ID = 1
+# Layers that production keeps in a database of their own.
+RELEASE_DATABASES = {B.MART_LAYER: " RAW_ARCHIVE "}
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,6 +95,13 @@ def correction_history(spark: SparkSession, folder: str) -> DataFrame:
     return G.correction_history(_raw(spark, folder))
 
 
+def event_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each event with its time span: a first run up to the reference date, then one for what arrived since."""
+    layers = _layers(spark, PRODUCTION, "history")
+    B.refresh_event_history(_raw(spark, folder), layers, dt.datetime.combine(AS_OF, dt.time()))
+    return B.refresh_event_history(_raw(spark, folder), layers)
+
+
 # ---------------------------------------------------------------- summary and mart
 
 
@@ -220,22 +230,13 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The declared assertions over source, staging, summary and mart.
 
     The summary is written once to the checkpoint folder and the mart is
-    derived from it, so the raw events are scanned for the source and
-    staging rules and once for the summary, not again for every rule of
-    the two later layers.
+    derived from it, so the rules of the two later layers do not scan the raw
+    events again.
     """
     work_root(spark)
     raw = _raw(spark, folder)
-    staged = G.stage_valid(raw)
-    summary = U.summarize_users(staged).checkpoint()
-    return Q.quality_report(
-        {
-            B.RAW: raw,
-            B.STAGED: staged,
-            B.SUMMARY: summary,
-            B.MART: U.user_revenue(summary, RUN_AT),
-        }
-    )
+    summary = U.user_event_summary(raw).checkpoint()
+    return Q.event_report(raw).unionByName(Q.quality_report({B.SUMMARY: summary, B.MART: U.user_revenue(summary, RUN_AT)}))
 
 
 def gated_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,18 +315,24 @@ def sandbox_rehearsal(spark: SparkSession, folder: str) -> DataFrame:
     return B.refresh_user_revenue(_raw(spark, folder), review, RUN_AT)
 
 
-def _publish_env(spark: SparkSession, folder: str) -> Env:
-    row = _catalog(spark, folder, "env_targets").where(F.col("target_id") == PUBLISH_TARGET_ID).first()
+def _env(spark: SparkSession, folder: str, target_id: int) -> Env:
+    row = _catalog(spark, folder, "env_targets").where(F.col("target_id") == target_id).first()
     if row is None:
-        raise ValueError(f"no environment target {PUBLISH_TARGET_ID}")
+        raise ValueError(f"no environment target {target_id}")
     return env_from_row(row)
 
 
 def env_publish(spark: SparkSession, folder: str) -> DataFrame:
-    layers = _layers(spark, _publish_env(spark, folder), "publish")
+    layers = _layers(spark, _env(spark, folder, PUBLISH_TARGET_ID), "publish")
     return B.publish_layers(spark, _raw(spark, folder), layers, RUN_AT)
 
 
+def production_release(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart released to production from the events that pass every declared check."""
+    layers = B.Layers(_env(spark, folder, RELEASE_TARGET_ID), _store(spark, "release"), RELEASE_DATABASES)
+    return B.release(spark, _raw(spark, folder), layers, RUN_AT)
+
+
 def source_scan(spark: SparkSession, folder: str) -> DataFrame:
     """raw_events read from the review environment's own source namespace."""
     store = _store(spark, "source")
@@ -343,6 +350,14 @@ def publish_staging_view(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
+def refund_purchase_link(spark: SparkSession, folder: str) -> DataFrame:
+    return A.refund_purchase_link(_raw(spark, folder))
+
+
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    return A.revenue_restatement(_raw(spark, folder))
+
+
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return A.daily_revenue(_raw(spark, folder))
 
