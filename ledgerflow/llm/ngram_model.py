@@ -9,9 +9,8 @@ batches in key order.
 
 Probabilities are interpolated: the share of an n-gram in its context, less a
 discount, plus what the context leaves over times the probability of the
-shorter n-gram.  N-grams of two words and more are kept from two occurrences
-on; what others had goes to the shorter n-gram, so each context still sums to
-one.  The first level keeps every word and adds a fixed count to each.
+shorter n-gram, so each context sums to one.  Every n-gram of the training
+texts is kept.  The first level adds a fixed count to each word.
 """
 
 from __future__ import annotations
@@ -33,7 +32,6 @@ from ledgerflow.session import run_folder
 ORDER = 3
 ADDED = 0.1
 DISCOUNT = 0.75
-MIN_COUNT = 2
 CODES_PER_DECADE = 4096.0
 PIECE_TOKENS = 1 << 19
 HELD_COUNTS = 1 << 22
@@ -131,12 +129,10 @@ def _ngram_keys(model: NgramModel, hashes: np.ndarray, starts: np.ndarray) -> np
     if not model.levels:
         return hashes
     levels = list(model.read(hashes, starts))
-    (words, counts), nodes = levels[0], levels[-1][0]
-    # An n-gram occurs no more often than its parts, so only frequent parts are extended.
-    frequent = (counts >= MIN_COUNT) & (nodes >= 0)
+    words, nodes = levels[0][0], levels[-1][0]
     parents = np.concatenate(([-1], nodes[:-1]))
-    extended = frequent & np.concatenate(([False], frequent[:-1]))
-    extended[starts] = False
+    parents[starts] = -1
+    extended = parents >= 0
     return parents[extended].astype(np.uint64) * np.uint64(model.words) + words[extended].astype(np.uint64)
 
 
@@ -157,8 +153,11 @@ def _from_planes(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
-def _build_level(model: NgramModel, train: DataFrame, folder: str) -> None:
-    """Count the next level's n-grams in ``train`` (one text column) and add the level to the model."""
+def _build_level(model: NgramModel, train: DataFrame, folder: str, last: bool) -> None:
+    """Count the next level's n-grams in ``train`` (one text column) and add the level to the model.
+
+    Counts are the totals of the level below, so the ``last`` level needs none.
+    """
     spark = train.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     first_level = not model.levels
@@ -197,8 +196,6 @@ def _build_level(model: NgramModel, train: DataFrame, folder: str) -> None:
         if first_level:
             first, arrays = index * width, {"hashes": keys, "counts": counts}
         else:
-            keep = counts >= MIN_COUNT
-            keys, counts = keys[keep], counts[keep]
             first = index * width // model.words
             parents, words = np.divmod(keys, np.uint64(model.words))
             above = np.arange(first, min(first + width // model.words, model.levels[-1].rows))
@@ -209,8 +206,10 @@ def _build_level(model: NgramModel, train: DataFrame, folder: str) -> None:
             pointers = EliasFano.encode(np.searchsorted(parents, np.arange(len(above) + 1)))
             arrays = {
                 "low": pointers.low, "high": pointers.high, "ones_before": pointers.ones_before,
-                "words": words.astype(np.uint32), "counts": counts.astype(np.uint32), "codes": _coded(share), "rest": _coded(rest),
+                "words": words.astype(np.uint32), "codes": _coded(share), "rest": _coded(rest),
             }
+            if not last:
+                arrays["counts"] = counts.astype(np.min_scalar_type(counts.max(initial=0).astype(np.uint64)))
         uri, layout = write_arrays(folder, arrays) if len(keys) else ("", {})
         return pa.table({"first": [str(first)], "n": [len(keys)], "tokens": [tokens], "uri": [uri], "layout": [json.dumps(layout)]})
 
@@ -233,10 +232,10 @@ def train_ngram_model(docs: DataFrame, text: str = "text", order: int = ORDER) -
     """
     model = NgramModel()
     folder = run_folder(docs.sparkSession, "ngram-levels")
-    for _ in range(order):
+    for length in range(1, order + 1):
         if model.levels and not model.levels[-1].rows:
             break
-        _build_level(model, docs.select(F.col(text)), folder)
+        _build_level(model, docs.select(F.col(text)), folder, length == order)
     return model
 
 

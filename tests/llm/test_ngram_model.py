@@ -61,3 +61,12 @@ def test_no_training_text(spark):
     _, found = scores(spark, [], ["a b", None])
     assert (found[0].n_tokens, found[0].n_known, found[1].n_tokens) == (3, 0, 1)
     assert math.isfinite(found[0].score)
+
+
+def test_ngrams_seen_once_count(spark):
+    model, _ = scores(spark, ["red fox runs", "blue dog sleeps"], [])
+    assert [level.rows for level in model.levels] == [7, 6, 4]
+    _, single, whole = model.probabilities(*next(hashed_texts(iter(["red fox runs"]))))
+    pair = 0.25 + 0.75 * single[1:]
+    assert whole[1] == pytest.approx(pair[0], rel=1e-3)
+    assert whole[2:] == pytest.approx(0.25 + 0.75 * pair[1:], rel=1e-3)
