@@ -2,7 +2,8 @@
 
 Documents are dealt evenly over tasks, so no source or group of copies can
 crowd one of them, and each task packs its own share.  Two documents of one
-source, or of one cluster of duplicates, never share a sequence.
+source, or of one cluster of duplicates or near-duplicates, never share a
+sequence.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.minhash import signatures
 from ledgerflow.session import stored
 
 DOCUMENTS_PER_TASK = 4096
@@ -76,23 +78,41 @@ class Bins:
                 yield from sequences
 
 
+def joined_clusters(docs: list[dict]) -> list[int]:
+    """A number for each row, equal for rows that a common cluster or signature connects."""
+    above = list(range(len(docs)))
+
+    def top(i: int) -> int:
+        while above[i] != i:
+            above[i] = above[above[i]]
+            i = above[i]
+        return i
+
+    first: dict[str | int, int] = {}
+    for i, row in enumerate(docs):
+        for mark in (row["cluster"], *(row.get("signatures") or ())):
+            if mark is not None:
+                above[top(i)] = top(first.setdefault(mark, i))
+    return [top(i) for i in range(len(docs))]
+
+
 def pack_share(docs: list[dict], capacity: int) -> list[list[tuple]]:
-    """Sequences of (doc_id, start, length) pieces from rows with doc_id, n_tokens, source and cluster.
+    """Sequences of (doc_id, start, length) pieces from rows with doc_id, n_tokens, source, cluster and, if known, signatures.
 
     Longer pieces go first.  A document that exceeds the capacity fills
     sequences of its own and only its rest is packed with others.  A NULL
     source or cluster conflicts with nothing.
     """
-    copies = Counter(row["cluster"] for row in docs if row["cluster"] is not None)
-    cluster_bits = {name: 1 << i for i, name in enumerate(name for name, n in copies.items() if n > 1)}
+    clusters = joined_clusters(docs)
+    cluster_bits = {name: 1 << i for i, name in enumerate(name for name, n in Counter(clusters).items() if n > 1)}
     source_bits: dict[str, int] = {}
     whole, rest = [], []
-    for row in docs:
+    for row, cluster in zip(docs, clusters):
         cut = row["n_tokens"] // capacity * capacity
         whole += [[(row["doc_id"], start, capacity)] for start in range(0, cut, capacity)]
         if row["n_tokens"] > cut or not row["n_tokens"]:
             source = 0 if row["source"] is None else source_bits.setdefault(row["source"], 1 << len(source_bits))
-            rest.append(((row["doc_id"], cut, row["n_tokens"] - cut), source, cluster_bits.get(row["cluster"], 0)))
+            rest.append(((row["doc_id"], cut, row["n_tokens"] - cut), source, cluster_bits.get(cluster, 0)))
     rest.sort(key=lambda item: (-item[0][2], item[0][0] is None, item[0][0]))
     bins = Bins(capacity)
     for piece, source, cluster in rest:
@@ -103,11 +123,14 @@ def pack_share(docs: list[dict], capacity: int) -> list[list[tuple]]:
 def pack(docs: DataFrame, capacity: int = 2048) -> DataFrame:
     """Sequences of at most ``capacity`` tokens from rows (doc_id, n_tokens, source, cluster).
 
+    A further column ``signatures`` may name near-duplicates: rows with a
+    common element count as one cluster.
     Returns (sequence_id, n_tokens, pieces, doc_ids).  Every row of ``docs``
     is in the result: whole, or cut into pieces with their start and length in
     tokens.  Documents without tokens take part with an empty piece.
     """
-    docs = stored(docs.select(F.col("doc_id").cast("long"), "n_tokens", "source", "cluster"), "packable")
+    marks = [name for name in ("source", "cluster", "signatures") if name in docs.columns]
+    docs = stored(docs.select(F.col("doc_id").cast("long"), "n_tokens", *marks), "packable")
     tasks = max(1, math.ceil(docs.count() / DOCUMENTS_PER_TASK))
 
     def pack_task(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,10 +151,11 @@ def pack(docs: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def packable(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, n_tokens, source, cluster) of documents: words as tokens, equal words as one cluster.
+    """Rows (doc_id, source, signatures, n_tokens, cluster) of documents: words as tokens, equal words as one cluster.
 
     Words end at ASCII white space; texts that differ only in white space and
-    in case are copies of each other.  NULL is an empty text.
+    in case are copies of each other, and near-duplicates have a signature in
+    common.  NULL is an empty text.
     """
     words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
     # A one-element array binds the words to a name, so that they are split once.
@@ -139,4 +163,5 @@ def packable(docs: DataFrame) -> DataFrame:
         F.array(words),
         lambda w: F.struct(F.size(w).cast("long").alias("n_tokens"), F.md5(F.lower(F.array_join(w, " "))).alias("cluster")),
     )
-    return docs.select("doc_id", "source", F.explode(counted).alias("text")).select("doc_id", "source", "text.*")
+    marked = docs.select("doc_id", "source", signatures(F.col("text")).alias("signatures"), F.explode(counted).alias("text"))
+    return marked.select("doc_id", "source", "signatures", "text.*")

@@ -77,3 +77,12 @@ def test_words_are_tokens_and_copies_share_a_cluster(spark):
 
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_near_copies_of_other_sources_stay_apart(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = [words, [*words[:-1], "changed"], ["added", *words], [f"other{i}" for i in range(60)]]
+    rows = [(i, " ".join(text), f"s{i}") for i, text in enumerate(texts)]
+    found = pack(packable(spark.createDataFrame(rows, "doc_id long, text string, source string"))).collect()
+    assert sorted(len(r.doc_ids) for r in found) == [1, 1, 2]
+    assert all(len({0, 1, 2} & set(r.doc_ids)) == 1 for r in found)
