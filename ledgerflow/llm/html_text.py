@@ -90,14 +90,14 @@ def read_tokens(page: str) -> Iterator[tuple[str, str, bool]]:
 
 
 def count_tags(page: str) -> Counter:
-    """Counts of (tag, whether it stands inside the page's own article)."""
+    """Counts of (tag, whether it stands inside the page's own article), without tags of furniture."""
     counts, articles = Counter(), 0
     for tag, text, furniture in read_tokens(page):
         name = tag.lstrip("/")
         if name in ARTICLE_TAGS:
             articles += -1 if tag[0] == "/" else 1
-        elif name:
-            counts[name, articles > 0 and not furniture] += 1
+        elif name and not furniture:
+            counts[name, articles > 0] += 1
     return counts
 
 

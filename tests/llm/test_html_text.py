@@ -36,3 +36,19 @@ def test_no_labelled_pages(spark):
     rows = spark.createDataFrame([], "html string")
     assert learn_tag_costs(rows) == {}
     assert main_text("<div>some text</div>", {}) == "some text"
+
+
+def test_short_lists_stay_in_the_article(spark):
+    """Lists in menus say nothing about lists in articles."""
+    page = PAGE.format(tag="article", article=ARTICLE, before="", after="")
+    costs = learn_tag_costs(spark.createDataFrame([(page + f"<!-- {i} -->",) for i in range(20)], "html string"))
+    items = [f"item{i}" for i in range(80)]
+    short_list = "<ul>" + "".join(f"<li><a href='x'>{item}</a></li>" for item in items) + "</ul>"
+    body = f"<p>{ARTICLE}</p>"
+    text, listed = " ".join(ARTICLE.split()), " ".join(items)
+    for parts, want in [
+        ((short_list, body), (listed, text)),
+        ((body, short_list, body), (text, listed, text)),
+        ((body, short_list), (text, listed)),
+    ]:
+        assert main_text(f"<body><nav>{short_list}</nav><article>{''.join(parts)}</article></body>", costs) == " ".join(want)
