@@ -42,7 +42,7 @@ INLINE_TAGS = {
 
 TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z)
-    | <(?:{UNREAD})\b(?:[^>]*/>|.*?(?:</(?P<unread>{UNREAD})\s*>|\Z))
+    | <(?:{UNREAD})(?=[\s/>]|\Z)(?:[^>]*/>|.*?(?:</(?P<unread>{UNREAD})\s*>|\Z))
     | <(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*+>|[^>]*>?)
     | <[!?/][^>]*>?
     | (?P<text>[^<]+|<)""",

@@ -52,3 +52,9 @@ def test_short_lists_stay_in_the_article(spark):
         ((body, short_list), (text, listed)),
     ]:
         assert main_text(f"<body><nav>{short_list}</nav><article>{''.join(parts)}</article></body>", costs) == " ".join(want)
+
+
+def test_custom_elements_are_read():
+    for name in ("video-player", "svg-icon", "title-bar", "style-guide"):
+        assert main_text(f"<p>before</p><{name} size='1'>inside</{name}><p>after</p>", {}) == "before inside after"
+    assert main_text("<p>before</p><svg\nwidth='1'>no text</svg><video/><script>no text</script><p>after</p>", {}) == "before after"
