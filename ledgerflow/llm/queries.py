@@ -12,9 +12,11 @@ from ledgerflow.llm.ngram_model import text_scores, train_ngram_model
 from ledgerflow.llm.packing import pack, packable
 from ledgerflow.llm.quality_model import quality_score, train_quality_model
 from ledgerflow.llm.quality_rules import judged_documents
+from ledgerflow.llm.repeats import without_repeats
 from ledgerflow.llm.simhash import duplicate_classes
 from ledgerflow.llm.tables import in_fold, table
 from ledgerflow.llm.url_rules import ALLOW, BLOCK, Rule, judge_urls
+from ledgerflow.llm.whitening import whitened_embeddings
 
 URL_RULES = [
     Rule(BLOCK, "net"),
@@ -94,3 +96,15 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, how many of them repeat an earlier passage, and a digest of the others."""
+    found = without_repeats(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every embedding; a deviation beyond 64 bits is NULL."""
+    found = whitened_embeddings(table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))

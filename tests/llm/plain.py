@@ -87,3 +87,38 @@ ODD_TEXTS = [
     "x" * 5000,
     "word " * 3000,
 ]
+
+
+def without_earlier_windows(rows: list[tuple], length: int) -> list[tuple]:
+    """Rows (id, text) as (id, words, removed words, kept text); ids must differ."""
+    seen, results = set(), []
+    for doc_id, text in sorted(rows):
+        words, covered = WORD.findall(text or ""), set()
+        for i in range(len(words) - length + 1):
+            window = tuple(words[i : i + length])
+            if window in seen:
+                covered |= set(range(i, i + length))
+            seen.add(window)
+        results.append((doc_id, len(words), len(covered), " ".join(w for i, w in enumerate(words) if i not in covered)))
+    return results
+
+
+def one_edit(a: str, b: str) -> bool:
+    """Whether one inserted, deleted or replaced code point turns ``a`` into ``b``."""
+    if len(a) > len(b):
+        a, b = b, a
+    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    return len(b) - len(a) <= 1 and a != b and (a[same + 1 :] == b[same + 1 :] if len(a) == len(b) else a[same:] == b[same + 1 :])
+
+
+def word_forms(words: list[str], min_length: int, min_count: int) -> list[tuple]:
+    """Rows (word, form, root, n, n_near, form_n) from a comparison of all pairs."""
+    counts = {w: n for w, n in Counter(words).items() if len(w) >= min_length and n >= min_count}
+    near = {w: [other for other in counts if one_edit(w, other)] for w in counts}
+    best = {w: min(others, key=lambda o: (-counts[o], o)) for w, others in near.items() if others}
+    forms = {w: form for w, form in best.items() if counts[form] >= 2 * counts[w]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
