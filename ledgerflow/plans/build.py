@@ -61,6 +61,9 @@ class Layers:
     def point(self, layer: str, name: str, path: str) -> DataFrame:
         return self.store.point(*self.where(layer), name, path)
 
+    def point_all(self, layer: str, name: str, folders: list[str]) -> DataFrame:
+        return self.store.point_all(*self.where(layer), name, folders)
+
     def name_of(self, layer: str, name: str) -> str:
         return self.store.name(*self.where(layer), name)
 

@@ -26,6 +26,7 @@ from ledgerflow.operators import staging as G
 from ledgerflow.operators import summary as U
 from ledgerflow.plans import build as B
 from ledgerflow.plans import replay as RP
+from ledgerflow.plans.arrivals import refresh_from_arrivals
 from ledgerflow.session import run_folder, stored, work_root
 from ledgerflow.sources.environments import Env, env_from_row, layer_locations as _layer_locations, review_env_flags as _flags
 from ledgerflow.sources.store import TableStore, read_parquet_table
@@ -162,6 +163,13 @@ def refresh_affected_users_only(spark: SparkSession, folder: str) -> DataFrame:
     return B.refresh_touched_user_revenue(_raw(spark, folder), layers, RUN_AT)
 
 
+def bucketed_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored mart taken over into buckets by user, then refreshed by rewriting those of users with new events."""
+    layers = _layers(spark, PRODUCTION, "buckets")
+    _adopt_target(layers, folder)
+    return refresh_from_arrivals(_raw(spark, folder), layers, RUN_AT)
+
+
 def replay_daily_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Final mart of the daily incremental refresh replayed over every ingestion day."""
     state = run_folder(spark, "replay")

@@ -74,6 +74,11 @@ class TableStore:
         )
         return self.table(database, schema, name)
 
+    def point_all(self, database: str, schema: str, name: str, folders: list[str]) -> DataFrame:
+        """Make ``name`` read several Parquet folders under ``root`` as one table."""
+        inner = ",".join(sorted(folder.removeprefix(f"{self.root}/") for folder in folders))
+        return self.point(database, schema, name, f"{self.root}/{{{inner}}}")
+
     def publish_table(self, df: DataFrame, database: str, schema: str, name: str) -> DataFrame:
         """Write ``df`` as a new version and switch the name to it."""
         path = self._folder(database, schema, name)
