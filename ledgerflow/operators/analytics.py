@@ -272,34 +272,6 @@ def user_revenue_as_of(raw: DataFrame, first: dt.date = AS_OF_FIRST, last: dt.da
     )
 
 
-def refund_purchase_link(raw: DataFrame) -> DataFrame:
-    """Each refund with the user's latest purchase up to its time, if any.
-
-    Of several purchases at that time the one with the greatest event id
-    counts.  Purchases are searched within the refund's day, and earlier days
-    through one row per user and day, so no task holds all events of a user.
-    """
-    events = dedupe_latest(raw).where(
-        F.col("user_id").isNotNull() & F.col("updated_at").isNotNull() & F.col("event_type").isin(PURCHASE, REFUND)
-    )
-    purchase = F.when(_typed(PURCHASE), F.struct("updated_at", "event_id", "amount"))
-    events = events.select("user_id", F.to_date("updated_at").alias("day"), "updated_at", "event_id", "amount", "event_type", purchase.alias("purchase"))
-    days = events.groupBy("user_id", "day").agg(F.max("purchase").alias("last"))
-    before = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("user_id", "day", F.max("last").over(before).alias("earlier"))
-    so_far = Window.partitionBy("user_id", "day").orderBy("updated_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    refunds = events.withColumn("today", F.max("purchase").over(so_far)).where(_typed(REFUND))
-    linked = refunds.join(days, ["user_id", "day"]).withColumn("found", F.coalesce("today", "earlier"))
-    return linked.select(
-        F.col("event_id").alias("refund_id"),
-        "user_id",
-        F.col("amount").alias("refund_amount"),
-        F.col("found.event_id").alias("purchase_id"),
-        F.col("found.amount").alias("purchase_amount"),
-        F.expr("timestampdiff(SECOND, found.updated_at, updated_at)").alias("seconds_to_refund"),
-    )
-
-
 def revenue_restatement(raw: DataFrame) -> DataFrame:
     """Revenue per month of event time as known at each month start, and its change since the month start before.
 
@@ -331,3 +303,21 @@ def revenue_restatement(raw: DataFrame) -> DataFrame:
     follows = F.lag("as_of").over(of_month) == F.add_months("as_of", -1)
     before = F.when(follows, F.lag("net_revenue").over(of_month)).otherwise(F.lit(0.0))
     return known.select("as_of", "month", *measures, "net_revenue", F.round(F.col("net_revenue") - before, 2).alias("net_change"))
+
+
+BAND_WIDTH = 100
+
+
+def band_totals(before: DataFrame, changes: DataFrame) -> DataFrame:
+    """Rows per net-revenue band before and after ``changes``, rows with a column change of -1 or 1.
+
+    The rows afterwards follow from those before and the changes; the changed
+    table itself is not read.
+    """
+    cents = F.round("net_revenue", 2).cast("decimal(38,2)")
+    band = (F.floor(cents / BAND_WIDTH) * BAND_WIDTH).cast("bigint").alias("band")
+    rows = before.select(band, F.lit(0).alias("change")).unionByName(changes.select(band, "change"))
+    counted = rows.groupBy("band").agg(
+        F.count_if(F.col("change") == 0).alias("rows_before"), F.count_if(F.col("change") < 0).alias("rows_out"), F.count_if(F.col("change") > 0).alias("rows_in")
+    )
+    return counted.withColumn("rows_after", F.col("rows_before") - F.col("rows_out") + F.col("rows_in"))

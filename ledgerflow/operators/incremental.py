@@ -108,6 +108,12 @@ def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFram
     return kept.unionByName(_without_repeats(delta, keys))
 
 
+def changed_rows(target: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What :func:`upsert` changes: replaced target rows with change -1, written delta rows with change 1."""
+    out = target.join(delta.select(*keys), on=list(keys), how="left_semi").select(*target.columns)
+    return out.withColumn("change", F.lit(-1)).unionByName(delta.withColumn("change", F.lit(1)))
+
+
 def refresh(
     candidate: DataFrame,
     target: DataFrame | None,

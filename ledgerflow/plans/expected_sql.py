@@ -534,7 +534,80 @@ passing AS (
 summary AS ({_summary_of('passing')})
 SELECT *, {RUN_AT_SQL} AS refreshed_at FROM summary"""
 
+_REVENUE_EVENTS = f"""
+{_STAGED}, {_LATEST_VERSIONS},
+events AS (
+    SELECT *, CASE WHEN event_type = 'purchase' THEN 1 ELSE -1 END * CAST(coalesce(amount, 0) AS DECIMAL(30, 6)) AS signed
+    FROM latest WHERE user_id IS NOT NULL AND updated_at IS NOT NULL AND event_type IN ('purchase', 'refund')
+)"""
+
+LOWEST_NET_PER_USER = f"""
+WITH {_REVENUE_EVENTS},
+running AS (
+    SELECT user_id, event_id, updated_at,
+           CAST(round(sum(signed) OVER (PARTITION BY user_id ORDER BY updated_at, event_id ROWS UNBOUNDED PRECEDING), 2) AS DOUBLE) AS net
+    FROM events
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY net, updated_at, event_id) AS low,
+           row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC, event_id DESC) AS last
+    FROM running
+)
+SELECT l.user_id, l.net AS lowest_net, l.event_id AS lowest_event_id, l.updated_at AS lowest_at, f.net AS final_net
+FROM ranked l JOIN ranked f ON l.user_id = f.user_id AND l.low = 1 AND f.last = 1"""
+
+EQUAL_CHARGES_WITHIN_A_DAY = f"""
+WITH {_STAGED}, {_LATEST_VERSIONS},
+charges AS (
+    SELECT * FROM latest
+    WHERE event_type = 'purchase' AND status = 'completed' AND user_id IS NOT NULL AND updated_at IS NOT NULL AND amount > 0
+)
+SELECT a.event_id AS first_id, b.event_id AS second_id, a.user_id, a.amount,
+       date_diff('second', a.updated_at, b.updated_at) AS seconds_apart
+FROM charges a JOIN charges b
+  ON a.user_id = b.user_id AND a.amount = b.amount AND (a.updated_at, a.event_id) < (b.updated_at, b.event_id)
+ AND b.updated_at <= a.updated_at + INTERVAL 24 HOUR"""
+
+IDS_ARRIVING_AGAIN = f"""
+WITH {_STAGED},
+arrivals AS (SELECT DISTINCT event_id, CAST(ingested_at AS DATE) AS day FROM staged WHERE event_id IS NOT NULL),
+days AS (SELECT DISTINCT day FROM arrivals)
+SELECT d.day, CAST(w.n AS INTEGER) AS window_days, count(DISTINCT event_id) AS distinct_ids, count(*) - count(DISTINCT event_id) AS repeats
+FROM days d, (VALUES (7), (30), (90)) AS w(n), arrivals a
+WHERE a.day <= d.day AND a.day > d.day - CAST(w.n AS INTEGER) GROUP BY d.day, w.n"""
+
+SCORES_OF_BUYERS = f"""
+WITH users AS (
+    SELECT *, round(gross_revenue, 2) AS revenue FROM ({USER_REVENUE_OF_LATEST_VERSIONS})
+    WHERE user_id IS NOT NULL AND purchase_count > 0 AND last_event_at IS NOT NULL AND gross_revenue IS NOT NULL
+)
+SELECT user_id,
+       CAST((5 * count(*) OVER (ORDER BY last_event_at) + count(*) OVER () - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST((5 * count(*) OVER (ORDER BY purchase_count) + count(*) OVER () - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST((5 * count(*) OVER (ORDER BY revenue) + count(*) OVER () - 1) // count(*) OVER () AS INTEGER) AS revenue_score
+FROM users"""
+
+_BAND = "CAST(floor(CAST(round(net_revenue, 2) AS DECIMAL(30, 2)) / 100) * 100 AS BIGINT)"
+
+ROWS_PER_NET_REVENUE_BAND = f"""
+{_SUMMARY},
+delta AS (SELECT * FROM summary WHERE last_event_at > (SELECT max(last_event_at) FROM revenue_target)),
+counted AS (
+    SELECT {_BAND} AS band, 1 AS before, CAST(user_id IN (SELECT user_id FROM delta WHERE user_id IS NOT NULL) AS INTEGER) AS gone, 0 AS new
+    FROM revenue_target
+    UNION ALL SELECT {_BAND}, 0, 0, 1 FROM delta
+)
+SELECT band, CAST(sum(before) AS BIGINT) AS rows_before, CAST(sum(coalesce(gone, 0)) AS BIGINT) AS rows_out,
+       CAST(sum(new) AS BIGINT) AS rows_in, CAST(sum(before - coalesce(gone, 0) + new) AS BIGINT) AS rows_after
+FROM counted GROUP BY band"""
+
 EXPECTED = {
+    "bucketed_mart_refresh": REFRESHED_STORED_MART,
+    "lowest_running_net": LOWEST_NET_PER_USER,
+    "possible_double_charges": EQUAL_CHARGES_WITHIN_A_DAY,
+    "id_repeats_between_days": IDS_ARRIVING_AGAIN,
+    "user_segments": SCORES_OF_BUYERS,
+    "mart_change_totals": ROWS_PER_NET_REVENUE_BAND,
     "event_version_history": EVENT_VERSION_SPANS,
     "refund_purchase_link": REFUNDS_WITH_PURCHASES,
     "revenue_restatement": REVENUE_AS_KNOWN_AT_MONTH_STARTS,

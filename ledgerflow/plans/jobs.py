@@ -21,6 +21,9 @@ from ledgerflow.operators import approx as X
 from ledgerflow.operators import incremental as I
 from ledgerflow.operators import quality as Q
 from ledgerflow.operators import reconcile as R
+from ledgerflow.operators import repeats as E
+from ledgerflow.operators import running as N
+from ledgerflow.operators import sampling as P
 from ledgerflow.operators import sandbox as S
 from ledgerflow.operators import staging as G
 from ledgerflow.operators import summary as U
@@ -359,7 +362,55 @@ def publish_staging_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refund_purchase_link(spark: SparkSession, folder: str) -> DataFrame:
-    return A.refund_purchase_link(_raw(spark, folder))
+    return N.refund_purchase_link(_raw(spark, folder))
+
+
+def lowest_running_net(spark: SparkSession, folder: str) -> DataFrame:
+    return N.lowest_running_net(_raw(spark, folder))
+
+
+def user_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and revenue scores of every purchasing user, from the latest versions of events."""
+    return N.user_segments(user_revenue_deduplicated(spark, folder))
+
+
+def possible_double_charges(spark: SparkSession, folder: str) -> DataFrame:
+    return E.possible_double_charges(_raw(spark, folder))
+
+
+def id_repeats_between_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids that arrive again within 7, 30 and 90 days, from the stored table of days between arrivals."""
+    layers = _layers(spark, PRODUCTION, "id-repeats")
+    return E.id_repeats(layers.publish_table(E.arrival_gaps(_raw(spark, folder)), B.REPORT_LAYER, "arrival_gaps"))
+
+
+def amount_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return X.amount_drift(_raw(spark, folder))
+
+
+def user_retention_between_months(spark: SparkSession, folder: str) -> DataFrame:
+    return X.user_retention(_raw(spark, folder))
+
+
+def review_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Users drawn for a review copy; it gets all their raw rows, and the estimated total revenue with its standard error."""
+    raw, review = _raw(spark, folder), _layers(spark, REVIEW, "sample")
+    users = _summary(spark, folder).where(F.col("user_id").isNotNull()).select("user_id", "gross_revenue")
+    sample = stored(P.priority_sample(users, "user_id", "gross_revenue"), "sampled-users")
+    review.publish_table(P.estimated_total(sample, "gross_revenue"), B.REPORT_LAYER, "sampled_revenue")
+    rows = review.publish_table(raw.join(sample.select("user_id"), "user_id", "left_semi").select(raw.columns), B.SEED_LAYER, B.RAW)
+    counts = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("event_rows"))
+    return sample.join(counts, "user_id").select("user_id", "gross_revenue", "event_rows", F.col("estimate").alias("estimated_gross"))
+
+
+def mart_change_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Mart rows per net-revenue band before and after a refresh; its changed rows are stored for review."""
+    layers = _layers(spark, PRODUCTION, "changes")
+    target = _target(spark, folder)
+    candidate = U.user_revenue(_summary(spark, folder), RUN_AT)
+    delta = stored(I.newer_than(candidate, target, "last_event_at"), "refresh-delta")
+    changes = layers.publish_table(I.changed_rows(I.sync_columns(target, delta.schema), delta, ["user_id"]), B.REPORT_LAYER, "mart_changes")
+    return A.band_totals(target, changes)
 
 
 def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
