@@ -4,8 +4,7 @@ Every word has a fixed sparse random index vector.  Its word vector is the sum
 of the index vectors of its neighbours over the whole corpus, brought to unit
 length.  Words are hashed to ``BUCKETS`` rows, so the table of word vectors has
 a fixed size and can be broadcast.  A document is the mean of its word vectors
-with that mean's length, the text's length and the dominance of its frequent
-words; two dense layers turn it into a probability, sharpened or softened by
+and that mean's length; two dense layers turn it into a probability, sharpened or softened by
 one temperature that is fitted on labelled documents the layers have not seen.
 """
 
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 13
 DIMENSIONS = 64
-FEATURES = DIMENSIONS + 3
+FEATURES = DIMENSIONS + 1
 MARKS = 2
 BLOCKS = 64
 HIDDEN = 32
@@ -101,15 +100,13 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def pooled(vectors: np.ndarray, text: str | None) -> np.ndarray:
-    """A document's features: mean word vector, the mean's length, the logarithm of the number of words, and how much few words dominate."""
+    """A document's features: its mean word vector and that vector's length."""
     counts = np.zeros(BUCKETS, dtype=np.int64)
     for buckets in word_buckets(text):
         counts += np.bincount(buckets, minlength=BUCKETS)
     used = np.flatnonzero(counts)
-    words = int(counts.sum())
-    mean = counts[used] @ vectors[used] / max(words, 1)
-    dominance = np.linalg.norm(counts[used]) / max(words, 1)
-    return np.concatenate((mean, [np.linalg.norm(mean), np.log1p(words) / 10, dominance])).astype(np.float32)
+    mean = counts[used] @ vectors[used] / max(int(counts.sum()), 1)
+    return np.append(mean, np.linalg.norm(mean)).astype(np.float32)
 
 
 class Network:
@@ -159,8 +156,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = LABELL
     """Word vectors of all of ``docs`` and a network fitted to ``labels`` (doc_id, quality).
 
     At most ``sample`` labelled documents are used, chosen by a hash of their
-    id.  Rows with a NULL id or label teach nothing; without any label every
-    score is 0.5.
+    id.  Rows with a NULL id or label teach nothing, nor does a document with
+    two different labels; without any label every score is 0.5.
     """
     vectors = word_vectors(docs)
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
@@ -169,7 +166,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = LABELL
     def features(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: pooled(shared.value, text), na_action=None)
 
-    known = labels.select("doc_id", F.col("quality").cast("double").alias("label")).dropna().dropDuplicates(["doc_id"])
+    known = labels.select("doc_id", F.col("quality").cast("double").alias("label")).dropna()
+    known = known.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("other")).filter("label = other").drop("other")
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(features("text").alias("features"), "label").toPandas()

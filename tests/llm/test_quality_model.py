@@ -1,7 +1,9 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from ledgerflow.llm import quality_model
 from ledgerflow.llm.quality_model import quality_score, train_quality_model
 
 
@@ -26,6 +28,17 @@ def test_held_out_accuracy(spark):
     assert all(0 <= r.score <= 1 for r in found) and len(found) == 602
 
 
+def test_the_word_vectors_decide(spark, monkeypatch):
+    rows = list(made_up_documents(400, random.Random(9)))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    # Document 1 has two different labels, so it teaches nothing.
+    labels = spark.createDataFrame([(i, label) for i, _, label in rows if i % 2] + [(1, 1 - rows[1][2])], "doc_id long, quality int")
+    monkeypatch.setattr(quality_model, "word_vectors", lambda docs: np.zeros((quality_model.BUCKETS, quality_model.DIMENSIONS), dtype=np.float32))
+    model = train_quality_model(docs, labels)
+    scores = [r.score for r in docs.select(quality_score(model, F.col("text"), docs).alias("score")).collect()]
+    assert max(scores) - min(scores) < 1e-6
+
+
 def test_without_labels_every_score_is_even(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     model = train_quality_model(docs, spark.createDataFrame([], "doc_id long, quality int"))
