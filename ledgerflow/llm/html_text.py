@@ -4,16 +4,19 @@ A page is read as a sequence of text runs and tags.  Every word scores one,
 every tag costs something, and one linear scan finds the contiguous stretch
 with the highest total.  What a tag costs is learned from labelled pages:
 pages that mark their own article with ``<article>`` or ``<main>`` show which
-tags stand outside of articles.  Elements that declare themselves to be
-navigation, adverts, forms, reader comments and the like never take part.
+tags stand outside of articles, and which elements, classes, ids and roles hold
+text that belongs to none.  Such an element costs more than the words in it, so
+the stretch ends before it, and one inside the stretch is left out.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -23,7 +26,7 @@ LABELLED_PAGES = 2000
 ARTICLE_TAGS = {"article", "main"}
 # Elements whose content is never readable text.
 UNREAD = "script|style|title|noscript|template|textarea|select|svg|iframe|object|canvas|audio|video|math"
-# Elements that are not part of an article, by name, by ARIA role, and by the words of their class and id.
+# What holds no article text where labelled pages don't show otherwise: elements, ARIA roles, and whole class names and ids.
 FURNITURE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
 FURNITURE_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "menubar", "navigation", "search"}
 FURNITURE_NAMES = {
@@ -51,101 +54,153 @@ TOKEN = re.compile(
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in FURNITURE_TAGS or tag == "header" and not in_article:
-        return True
-    if "=" not in attributes or tag in ("html", "body", "main"):
-        return False
-    for name, value in ATTRIBUTE.findall(attributes):
-        words = set(re.split(r"[^a-z]+", value.lower()))
-        if words & (FURNITURE_ROLES if name.lower() == "role" else FURNITURE_NAMES):
-            return True
-    return False
+Token = tuple[str, str, list[str]]
 
 
-def read_tokens(page: str) -> Iterator[tuple[str, str, bool]]:
-    """Tokens (tag, text, furniture) in page order; a text run has the tag "", a closing tag starts with a slash."""
-    skipped, depth, articles = "", 0, 0
+def read_tokens(page: str) -> Iterator[Token]:
+    """Tokens (tag, text, names) in page order; a text run has the tag "", a closing tag starts with a slash.
+
+    The names of an opening tag are its own and those of its classes, id and role.
+    """
     for token in TOKEN.finditer(page):
         if text := token["text"]:
-            yield "", text, bool(skipped)
-            continue
-        if not token["tag"]:
-            continue
-        tag, closing = token["tag"].lower(), bool(token["close"])
-        if tag in ARTICLE_TAGS:
-            articles = max(0, articles + (-1 if closing else 1))
-        if skipped and tag == skipped:
-            depth += -1 if closing else 1
-            skipped = skipped if depth else ""
-            yield "/" * closing + tag, "", True
+            yield "", text, []
+        elif token["tag"]:
+            tag, names = token["tag"].lower(), []
+            if not token["close"] and tag not in INLINE_TAGS:
+                for name, value in ATTRIBUTE.findall(token["attributes"]) if "=" in token["attributes"] else ():
+                    prefix = "role=" if name.lower() == "role" else "."
+                    names += [prefix + word for word in value.lower().strip("\"'").split()]
+                names.append(tag)
+            yield "/" * bool(token["close"]) + tag, "", names
+
+
+def element_ends(tokens: list[Token]) -> dict[int, int]:
+    """Where each block element ends, by the place of its opening tag, in page order.
+
+    An element left open ends with the one around it, a paragraph with the next block.
+    """
+    ends, open_tags, opened = {}, [], Counter()
+
+    def close(end: int) -> str:
+        start = open_tags.pop()
+        ends[start] = end
+        opened[tokens[start][0]] -= 1
+        return tokens[start][0]
+
+    for i, (tag, _, names) in enumerate(tokens):
+        if names:
+            if open_tags and tokens[open_tags[-1]][0] == "p":
+                close(i)
+            if tag not in VOID_TAGS:
+                open_tags.append(i)
+                opened[tag] += 1
+        elif tag.startswith("/") and opened[tag[1:]]:
+            while close(i + 1) != tag[1:]:
+                pass
+    while open_tags:
+        close(len(tokens))
+    return dict(sorted(ends.items()))
+
+
+def article_depths(tokens: list[Token]) -> list[int]:
+    """Number of article elements around each token; their own tags count as outside."""
+    depths, depth = [], 0
+    for tag, _, _ in tokens:
+        depth = max(0, depth - (tag[:1] == "/" and tag[1:] in ARTICLE_TAGS))
+        depths.append(depth)
+        depth += tag in ARTICLE_TAGS
+    return depths
+
+
+def count_names(page: str) -> Counter:
+    """Counts of (name, whether it is inside the page's own article), for all tags, and for elements in and beside it.
+
+    Elements around the article say nothing about others of their name, and
+    those inside an element beside it belong to that one.
+    """
+    tokens = list(read_tokens(page))
+    depths, counts, beside_until = article_depths(tokens), Counter(), 0
+    articles = [i for i, (tag, _, _) in enumerate(tokens) if tag in ARTICLE_TAGS]
+    for i, (tag, _, _) in enumerate(tokens):
+        if tag and tag.lstrip("/") not in ARTICLE_TAGS:
+            counts["<" + tag.lstrip("/"), depths[i] > 0] += 1
+    for start, end in element_ends(tokens).items():
+        around = bisect_left(articles, start) < bisect_left(articles, end)
+        if around or start < beside_until:
             continue
-        # An article, or a new block after an unclosed paragraph, ends what was left open before it.
-        left_open = not closing and (tag in ARTICLE_TAGS and articles == 1 or skipped == "p" and tag not in INLINE_TAGS)
-        if skipped and left_open:
-            skipped = ""
-        if not skipped and not closing and tag not in VOID_TAGS and _is_furniture(tag, token["attributes"], articles > 0):
-            skipped, depth = tag, 1
-        yield "/" * closing + tag, "", bool(skipped)
-
-
-def count_tags(page: str) -> Counter:
-    """Counts of (tag, whether it stands inside the page's own article), without tags of furniture."""
-    counts, articles = Counter(), 0
-    for tag, text, furniture in read_tokens(page):
-        name = tag.lstrip("/")
-        if name in ARTICLE_TAGS:
-            articles += -1 if tag[0] == "/" else 1
-        elif name and not furniture:
-            counts[name, articles > 0] += 1
+        if not depths[start]:
+            beside_until = end
+        names = tokens[start][2]
+        for name in names[:-1] or names:  # a class tells more than the tag that bears it
+            counts[name, depths[start] > 0] += 1
     return counts
 
 
 def learn_tag_costs(pages: DataFrame, html_column: str = "html", sample: int = LABELLED_PAGES) -> dict[str, float]:
-    """Cost of each tag in words, from at most ``sample`` pages that mark their article.
+    """What each tag and each name costs, from at most ``sample`` pages that mark their article.
 
-    It is low for tags that stand in articles and rises to 1.5 for tags that
-    never do.  The pages taken are those with the smallest hashes, copies once;
-    only hashes are shuffled to find them.
+    Tags (``<li``) cost up to 1.5 words, names (``nav``, ``.advert``,
+    ``role=search``) up to twice the words in their element: nothing if they
+    only stand in articles, the most if they never do.  The pages taken are
+    those with the smallest hashes, copies once; only hashes are shuffled to
+    find them.
     """
+    known = dict.fromkeys([*FURNITURE_TAGS, *("role=" + r for r in FURNITURE_ROLES), *("." + n for n in FURNITURE_NAMES)], 2.0)
     labelled = pages.select(F.col(html_column).alias("html")).filter(F.col("html").rlike("(?i)<(article|main)[ >]"))
     labelled = labelled.withColumn("page", F.xxhash64("html"))
     last = labelled.select("page").distinct().orderBy("page").limit(sample).agg(F.max("page")).first()[0]
     if last is None:
-        return {}
+        return known
 
-    @F.pandas_udf("array<struct<tag:string,inside:boolean,n:long>>")
-    def tags(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda page: [{"tag": t, "inside": i, "n": n} for (t, i), n in count_tags(page).items()])
+    @F.pandas_udf("array<struct<name:string,inside:boolean,n:long>>")
+    def names(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda page: [{"name": t, "inside": i, "n": n} for (t, i), n in count_names(page).items()])
 
-    chosen = labelled.filter(F.col("page") <= last).select("page", tags("html").alias("tags")).dropDuplicates(["page"])
-    counted = chosen.select(F.explode("tags").alias("at")).groupBy("at.tag").agg(
+    chosen = labelled.filter(F.col("page") <= last).select("page", names("html").alias("names")).dropDuplicates(["page"])
+    counted = chosen.select(F.explode("names").alias("at")).groupBy("at.name").agg(
         F.sum(F.when(F.col("at.inside"), F.col("at.n")).otherwise(0)).alias("inside"), F.sum("at.n").alias("n")
     )
-    return {row.tag: 1.5 * (1 - row.inside / row.n) for row in counted.collect() if row.n >= 10}
+    most = lambda name: 1.5 if name[0] == "<" else 2.0
+    return known | {row.name: most(row.name) * (1 - row.inside / row.n) for row in counted.collect() if row.n > 1}
 
 
 def main_text(page: str | None, costs: dict[str, float]) -> str:
-    """The article's text: blocks joined by one space, with single spaces inside."""
-    best = (0.0, 0, 0)
-    total, start = 0.0, 0
-    kept: list[tuple[str, str]] = []
-    for tag, text, furniture in read_tokens(page or ""):
-        if furniture:
-            continue
-        kept.append((tag, text))
-        name = tag.lstrip("/")
-        if name in ARTICLE_TAGS:
-            total, start = 0.0, len(kept)  # no stretch crosses the edge of an article
-        elif name:
-            total -= 0.01 + costs.get(name, 0.1)
-        else:
-            total += len(text.split())
+    """The article's text: blocks joined by one space, with single spaces inside.
+
+    On a page that marks articles, only text inside the marks takes part.
+    """
+    tokens = list(read_tokens(page or ""))
+    words = [0, *accumulate(len(text.split()) for _, text, _ in tokens)]
+    depths = article_depths(tokens)
+    marked = any(words[i + 1] > words[i] for i, depth in enumerate(depths) if depth)
+    # Elements that cost more than their words, by their first token; one with most of the page's words holds the article.
+    aside, beyond = {}, 0
+    for start, end in element_ends(tokens).items():
+        inside = words[end] - words[start]
+        if start >= beyond and max(costs.get(name, 0.0) for name in tokens[start][2]) > 1 and 2 * inside <= words[-1]:
+            aside[start] = beyond = end
+    best, total, start, i = (0.0, 0, 0), 0.0, 0, 0
+    while i < len(tokens):
+        tag, end = tokens[i][0].lstrip("/"), aside.get(i, i + 1)
+        if i in aside:
+            total -= (max(costs.get(name, 0.0) for name in tokens[i][2]) - 1) * (words[end] - words[i])
+        elif tag in ARTICLE_TAGS and not depths[i]:
+            total = 0.0  # no stretch crosses the edge of an article
+        elif tag:
+            total -= 0.01 if depths[i] else 0.01 + costs.get("<" + tag, 0.1)
+        elif depths[i] or not marked:
+            total += words[end] - words[i]
+        i = end
         if total <= 0:
-            total, start = 0.0, len(kept)
+            total, start = 0.0, i
         elif total > best[0]:
-            best = (total, start, len(kept))
-    pieces = [text or ("" if tag.lstrip("/") in INLINE_TAGS else " ") for tag, text in kept[best[1] : best[2]]]
+            best = (total, start, i)
+    pieces, i = [], best[1]
+    while i < best[2]:
+        tag, text, _ = tokens[i]
+        pieces.append(text or ("" if tag.lstrip("/") in INLINE_TAGS else " "))
+        i = aside.get(i, i + 1)
     return " ".join(html.unescape("".join(pieces)).split())
 
 

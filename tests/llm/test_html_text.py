@@ -34,7 +34,7 @@ def test_odd_pages(spark):
 
 def test_no_labelled_pages(spark):
     rows = spark.createDataFrame([], "html string")
-    assert learn_tag_costs(rows) == {}
+    assert set(learn_tag_costs(rows).values()) == {2.0}
     assert main_text("<div>some text</div>", {}) == "some text"
 
 
@@ -58,3 +58,30 @@ def test_custom_elements_are_read():
     for name in ("video-player", "svg-icon", "title-bar", "style-guide"):
         assert main_text(f"<p>before</p><{name} size='1'>inside</{name}><p>after</p>", {}) == "before inside after"
     assert main_text("<p>before</p><svg\nwidth='1'>no text</svg><video/><script>no text</script><p>after</p>", {}) == "before after"
+
+
+def test_names_decide_only_where_they_hold_other_text(spark):
+    """Wrappers and parts of an article may bear names that look like those of other elements."""
+    costs = learn_tag_costs(spark.createDataFrame([(PAGE.format(tag="article", article=ARTICLE, before=b, after=a) + f"<!-- {i} -->",) for i in range(20) for b, a in FURNITURE], "html string"))
+    article, text = f"<p>{ARTICLE}</p>", " ".join(ARTICLE.split())
+    around = "<nav><a>no menu</a></nav>{}<footer>no footer at all</footer>"
+    for page, want in [
+        (around.format(f'<div class="page has-sidebar">{article}</div>'), text),
+        (around.format(f'<div class="post no-comments">{article}</div>'), text),
+        (f"<form>{around.format(article)}</form>", text),
+        (f'<article>{article}<section class="share-price">It rose by two.</section></article>', text + " It rose by two."),
+        (f'<article>{article}<div id="related-work">Others did so too.</div></article>', text + " Others did so too."),
+        (f"<main><p>A lead of some words.</p><article>{article}</article></main>", "A lead of some words. " + text),
+        (f'<article>{article}<aside>no aside</aside><div class="ad">no advert here</div>{article}</article>', f"{text} {text}"),
+    ]:
+        assert main_text(f"<html><body>{page}</body></html>", costs) == want, page
+
+
+def test_costs_and_scan_decide(spark):
+    """Without learned costs, links and named elements beside an unmarked article are taken for a part of it."""
+    pages = [(PAGE.format(tag="article", article=ARTICLE, before=f'<div class="teaser-{i % 2}">no teaser of ours</div>', after=f"<!-- {i} -->"),) for i in range(30)]
+    costs = learn_tag_costs(spark.createDataFrame(pages, "html string"))
+    links = "<ul>" + "<li><a href='/x'>no</a></li>" * 30 + "</ul>"
+    page = f'<body>{links}<div class="teaser-1">no teaser of ours</div><div><p>{ARTICLE}</p></div>{links}</body>'
+    assert main_text(page, costs) == " ".join(ARTICLE.split())
+    assert "no teaser" in main_text(page, {})
