@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -187,23 +188,50 @@ class FailedChecks(RuntimeError):
     """A layer of a release failed its declared checks."""
 
 
-def release(spark: SparkSession, raw: DataFrame, layers: Layers, run_at: dt.datetime | None = None) -> DataFrame:
-    """Gated build of the mart from the latest versions of events that pass every declared row rule.
+def accepted_events(raw: DataFrame, layers: Layers) -> DataFrame:
+    """Latest versions of events that pass every declared row rule, as raw rows.
 
     The other events and the unreadable rows are stored with their reason; an
-    older version never takes the place of one that is set aside.  A layer
-    that fails its checks fails the release and leaves an existing mart as it was.
+    older version never takes the place of one that is set aside.
     """
     latest = stored(latest_raw_rows(raw).withColumn("reason", failed_row_rule()), "release-events")
     set_aside = latest.where(F.col("reason").isNotNull()).unionByName(quarantined(raw).select(latest.columns))
     layers.publish_table(set_aside, QUARANTINE_LAYER, SET_ASIDE)
-    report = gated_build(spark, latest.where(F.col("reason").isNull()).drop("reason"), layers, run_at)
+    return latest.where(F.col("reason").isNull()).drop("reason")
+
+
+def release(spark: SparkSession, raw: DataFrame, layers: Layers, run_at: dt.datetime | None = None) -> DataFrame:
+    """Gated build of the mart from the accepted events.
+
+    A layer that fails its checks fails the release and leaves an existing mart as it was.
+    """
+    report = gated_build(spark, accepted_events(raw, layers), layers, run_at)
     failed = [row.layer for row in report.where("status = 'failed'").collect()]
     if failed:
         raise FailedChecks(f"declared checks failed in layer {failed[0]}")
     return layers.table(MART_LAYER, MART)
 
 
+def review_build(raw: DataFrame, review: Layers, run_at: dt.datetime | None = None) -> DataFrame:
+    """Every declared check on a review environment after an incremental refresh of its mart.
+
+    The environment should hold a rewound copy of the production mart.  Its
+    source table, staging view and mart are written from the accepted events,
+    and each is checked once it is written.  The report, also stored, decides
+    whether the change may be merged: only if every row has passed.
+    """
+    source = review.publish_table(accepted_events(raw, review), SEED_LAYER, RAW)
+    reports = [stored(quality_report({RAW: source}), "source-checks")]
+    staged = publish_staging_view(review)
+    reports.append(stored(quality_report({STAGED: staged}), "staging-checks"))
+    summary = stored(summarize_users(staged), "review-summary")
+    target = review.table(MART_LAYER, MART)
+    refreshed = refresh(user_revenue(summary, run_at), target, ["user_id"], "last_event_at", stage_delta=True)
+    mart = review.publish_table(refreshed, MART_LAYER, MART)
+    reports.append(quality_report({SUMMARY: summary, MART: mart}))
+    return review.publish_table(reduce(DataFrame.unionByName, reports), REPORT_LAYER, "checks")
+
+
 def refresh_event_history(raw: DataFrame, layers: Layers, until: dt.datetime | None = None) -> DataFrame:
     """Bring the stored version history up to the rows that arrived before ``until``.
 

@@ -534,6 +534,30 @@ passing AS (
 summary AS ({_summary_of('passing')})
 SELECT *, {RUN_AT_SQL} AS refreshed_at FROM summary"""
 
+_REVIEWED_PARTS = " UNION ALL ".join(_RULE_PARTS).replace("FROM raw_events", "FROM review_events")
+
+REVIEW_BUILD_FAILURES = f"""
+WITH {_STAGED}, {_LATEST_VERSIONS},
+stg_events AS (
+    SELECT * FROM latest
+    WHERE event_type IN ('purchase', 'refund') AND status IN ('completed', 'pending', 'failed')
+      AND user_id IS NOT NULL AND amount IS NOT NULL AND updated_at IS NOT NULL
+),
+review_events AS (SELECT raw_id AS id, event_type, user_id, raw_amount AS amount, status, updated_at FROM stg_events),
+int_user_event_summary AS ({_summary_of('stg_events')}),
+stored AS ({STORED_ROWS_UP_TO_CUTOFF}),
+delta AS (
+    SELECT *, {RUN_AT_SQL} AS refreshed_at FROM int_user_event_summary
+    WHERE last_event_at > (SELECT max(last_event_at) FROM stored)
+),
+fct_user_revenue AS (
+    {_STORED_AS_SUMMARY}, CAST(NULL AS TIMESTAMPTZ) AS refreshed_at
+    FROM stored t WHERE NOT EXISTS (SELECT 1 FROM delta d WHERE d.user_id = t.user_id)
+    UNION ALL SELECT * FROM delta
+),
+report AS ({_REVIEWED_PARTS})
+SELECT relation, column_name, rule, failures, failures = 0 AS passed FROM report"""
+
 _REVENUE_EVENTS = f"""
 {_STAGED}, {_LATEST_VERSIONS},
 events AS (
@@ -602,6 +626,7 @@ SELECT band, CAST(sum(before) AS BIGINT) AS rows_before, CAST(sum(coalesce(gone,
 FROM counted GROUP BY band"""
 
 EXPECTED = {
+    "review_build": REVIEW_BUILD_FAILURES,
     "bucketed_mart_refresh": REFRESHED_STORED_MART,
     "lowest_running_net": LOWEST_NET_PER_USER,
     "possible_double_charges": EQUAL_CHARGES_WITHIN_A_DAY,

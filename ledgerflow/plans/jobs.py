@@ -338,6 +338,15 @@ def env_publish(spark: SparkSession, folder: str) -> DataFrame:
     return B.publish_layers(spark, _raw(spark, folder), layers, RUN_AT)
 
 
+def review_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks of a whole review build, on a rewound copy of the stored mart; production stays as it is."""
+    store = _store(spark, "review")
+    prod, review = B.Layers(PRODUCTION, store), B.Layers(_env(spark, folder, PUBLISH_TARGET_ID), store)
+    _adopt_target(prod, folder)
+    review.publish_table(S.prepare_sandbox(spark, store, [_mart_pair(prod, review)], "last_event_at", TRIM_DAYS, AS_OF), B.REPORT_LAYER, "copies")
+    return B.review_build(_raw(spark, folder), review, RUN_AT)
+
+
 def production_release(spark: SparkSession, folder: str) -> DataFrame:
     """The mart released to production from the events that pass every declared check."""
     layers = B.Layers(_env(spark, folder, RELEASE_TARGET_ID), _store(spark, "release"), RELEASE_DATABASES)

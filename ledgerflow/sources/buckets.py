@@ -16,17 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerflow.sources.store import remove_folder
+
 # A bucket should hold some hundred megabytes: a table of a hundred terabytes takes a few hundred thousand.
 BUCKETS = 32
 LIST_SCHEMA = "bucket int, folder string"
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder on whatever storage it lies; only for folders that the caller made in this run."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 class BucketedTable:
     """Versions of one table under ``root``; version 0 is the empty table.
 

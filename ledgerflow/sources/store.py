@@ -9,14 +9,14 @@ version, and the new version may be computed from the old one.
 
 Namespaces follow the warehouse's three-part names, folded into one level
 (``<database>__<schema>``) because the session catalog has one level.
-Old versions are left in place for the caller's retention policy.
+Old versions stay until the caller removes them.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +35,12 @@ def qualified(database: str, schema: str, name: str, warehouse: str = "") -> str
     return f"`{namespace(database, schema, warehouse)}`.`{identifier(name)}`"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder on whatever storage it lies; only for folders that the caller made in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @dataclass(frozen=True)
 class TableStore:
     """Catalog names over versioned folders under ``root``.
@@ -47,6 +53,8 @@ class TableStore:
     spark: SparkSession
     root: str
     warehouse: str = ""
+    # Folders that this object has written, by table; the last one is current.
+    written: dict[str, list[str]] = field(default_factory=dict, compare=False, repr=False)
 
     def ns(self, database: str, schema: str) -> str:
         return namespace(database, schema, self.warehouse)
@@ -83,8 +91,15 @@ class TableStore:
         """Write ``df`` as a new version and switch the name to it."""
         path = self._folder(database, schema, name)
         df.write.parquet(path)
+        self.written.setdefault(self.name(database, schema, name), []).append(path)
         return self.point(database, schema, name, path)
 
+    def remove_earlier_versions(self, database: str, schema: str, name: str) -> None:
+        """Delete the versions of a table that this object has written, but for the last one."""
+        folders = self.written.get(self.name(database, schema, name), [])
+        while len(folders) > 1:
+            remove_folder(self.spark, folders.pop(0))
+
     def publish_view(self, database: str, schema: str, name: str, select_sql: str) -> DataFrame:
         """Store a query as a view; it is evaluated on every read."""
         self.ensure_namespace(database, schema)
