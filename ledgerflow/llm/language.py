@@ -73,15 +73,23 @@ class LanguageModel:
         self.languages = languages
         self.log_prior = np.log(documents / max(documents.sum(), 1)) if languages else documents
         self.log_prob = np.log((counts + SMOOTHING) / (counts.sum(axis=0) + SMOOTHING * BUCKETS)) if languages else counts
+        # Mean log-probability of an n-gram of each language's own texts.
+        self.usual = (np.exp(self.log_prob) * self.log_prob).sum(axis=0)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
+    def predict(self, text: str | None) -> tuple[str, float, float | None]:
+        """Language, its probability among the learned ones, and how far the text's n-grams are as likely as usual in it.
+
+        The last is 0 for ordinary text and far below for text in no learned language.
+        """
         if not self.languages or not text or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0
-        total = self.log_prior.copy()
+            return UNDETERMINED, 0.0, None
+        total, size = self.log_prior.copy(), 0
         for buckets in ngram_buckets(text):
             total += self.log_prob[buckets].sum(axis=0)
+            size += len(buckets)
         best = int(total.argmax())
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+        fit = (total[best] - self.log_prior[best]) / size - self.usual[best]
+        return self.languages[best], float(1 / np.exp(total - total[best]).sum()), float(fit)
 
 
 def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
@@ -105,11 +113,11 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
 
 
 def predicted_language(model: LanguageModel, text: Column, docs: DataFrame) -> Column:
-    """Struct column (lang_pred, score) for a text column of ``docs``."""
+    """Struct column (lang_pred, score, fit) for a text column of ``docs``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, fit double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score", "fit"])
 
     return predict(text)

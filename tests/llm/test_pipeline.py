@@ -17,6 +17,8 @@ def folder(spark, tmp_path):
     rows = [(i, text, lang, f"s{i % 7}", "extra") for i, (text, lang) in enumerate(texts)]
     rows += [(200 + i, *texts[0], "s1", None) for i in range(20)]
     rows += [(300, f"{texts[1][0]} {passage}", "xx", "s2", None), (301, None, None, None, None), (302, "", "xx", "s3", None), (303, "123 456", "xx", "s3", None)]
+    # Letters in no language's order: long enough for the other rules, but not text.
+    rows += [(400 + i, " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(120)), "xx", "s1", None) for i in range(3)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, `key` string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
