@@ -18,13 +18,16 @@ from ledgerflow.llm.tables import table
 from ledgerflow.session import stored
 
 MIN_LANGUAGE_SCORE = 0.5
+# Ordinary texts stay above -3.5 here, letters in random order below -5.5.
+MIN_LANGUAGE_FIT = -4.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those whose best language is less likely than all others together."""
+    """Drop documents without letters, in no learned language, or whose best language is less likely than all others together."""
     found = predicted_language(train_language_model(docs), F.col("text"), docs)
     judged = docs.select(F.struct("*").alias("row"), found.alias("found"))
-    kept = judged.filter((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= MIN_LANGUAGE_SCORE))
+    likely = (F.col("found.score") >= MIN_LANGUAGE_SCORE) & (F.col("found.fit") >= MIN_LANGUAGE_FIT)
+    kept = judged.filter((F.col("found.lang_pred") != UNDETERMINED) & likely)
     return kept.select(*[F.col("row")[name].alias(name) for name in docs.columns])
 
 

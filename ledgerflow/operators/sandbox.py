@@ -144,11 +144,17 @@ PLANNED_SCHEMA = (
 
 
 def clone_planned(
-    spark: SparkSession, store: TableStore, plan: DataFrame, ts_col: str, days: int = 1, as_of: dt.date | None = None
+    spark: SparkSession,
+    store: TableStore,
+    plan: DataFrame,
+    ts_col: str,
+    days: int = 1,
+    as_of: dt.date | None = None,
+    totals: Relation | None = None,
 ) -> DataFrame:
     """Copy and rewind what :func:`clone_plan` selects for one review target, in node order.
 
-    One report row per planned node.  A table that an earlier node or run has
+    One report row per planned node; ``totals`` names a table for the number of each outcome.  A table that an earlier node or run has
     made already is skipped and stays as it is.
     """
     rows = []
@@ -157,7 +163,10 @@ def clone_planned(
         dest = Relation(node.dest_database, node.dest_schema, node.dest_table)
         r = copy_and_trim(store, source, dest, ts_col, days, as_of)
         rows.append((node.node_id, source.full_name, dest.full_name, r.outcome, r.rows_before, r.rows_removed, r.rows_after))
-    return spark.createDataFrame(rows, PLANNED_SCHEMA)
+    report = spark.createDataFrame(rows, PLANNED_SCHEMA)
+    if totals:
+        store.publish_table(outcome_counts(report), totals.database, totals.schema, totals.name)
+    return report
 
 
 def outcome_counts(report: DataFrame) -> DataFrame:

@@ -319,10 +319,11 @@ def sandbox_clone_trim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sandbox_rehearsal(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewound review copy of the stored mart, then refreshed incrementally; the copy's report is stored beside it."""
+    """Rewound review copy of the stored mart, then refreshed incrementally; the copy's report and totals are stored beside it."""
     prod, review = _prod_and_review(spark, folder, "rehearsal")
     report = S.prepare_sandbox(spark, prod.store, [_mart_pair(prod, review)], "last_event_at", TRIM_DAYS, AS_OF)
     review.publish_table(report, B.REPORT_LAYER, "copies")
+    review.publish_table(S.outcome_counts(report), B.REPORT_LAYER, "copy_totals")
     return B.refresh_user_revenue(_raw(spark, folder), review, RUN_AT)
 
 

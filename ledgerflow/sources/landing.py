@@ -37,15 +37,14 @@ def _csv_options(reader):
 def _source_file(landing_dir: str, source_prefix: str | None) -> F.Column:
     """The file a row came from: ``source_prefix`` + its path inside the landing folder.
 
-    Without a prefix the full path Spark read is kept.
+    Without a prefix the full path Spark read is kept.  Spark gives paths as
+    URLs, in which spaces and other characters are escaped, but no plus sign.
     """
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     if source_prefix is None:
-        return F.col("_metadata.file_path")
+        return path
     root = landing_dir.split("://", 1)[-1].strip("/") + "/"
-    return F.concat(
-        F.lit(source_prefix),
-        F.expr(f"substring(_metadata.file_path, instr(_metadata.file_path, '{root}') + {len(root)})"),
-    )
+    return F.concat(F.lit(source_prefix), F.substring(path, F.instr(path, root) + len(root), F.length(path)))
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, source_prefix: str | None = None, files_per_batch: int = 10_000) -> DataFrame:

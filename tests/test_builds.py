@@ -7,7 +7,7 @@ import sys
 from pathlib import Path
 
 from ledgerflow.operators.reconcile import stale_after_refresh
-from ledgerflow.operators.sandbox import clone_planned, outcome_counts
+from ledgerflow.operators.sandbox import Relation, clone_planned, outcome_counts
 from ledgerflow.operators.staging import quarantined
 from ledgerflow.operators.summary import user_event_summary
 from ledgerflow.plans import build as B
@@ -67,13 +67,14 @@ def test_planned_copies_are_made_once(spark):
         [("n1", " OLD MARTS ", "SALES", "A"), ("n2", "MARTS", "NONE", "B"), ("n3", " OLD MARTS ", "SALES", "A")],
         "node_id string, source_schema string, source_table string, dest_table string",
     ).selectExpr("*", "'PROD' AS source_database", "'CI' AS dest_database", "'PR_7' AS dest_schema")
-    copy = lambda: clone_planned(spark, store, plan, "updated_at", 1, dt.date(2024, 3, 10))
+    totals = Relation("CI", "REPORTS", "TOTALS")
+    copy = lambda: clone_planned(spark, store, plan, "updated_at", 1, dt.date(2024, 3, 10), totals)
     first, second = copy(), copy()
     assert [(r.node_id, r.outcome, r.rows_before, r.rows_removed, r.rows_after) for r in first.collect()] == [
         ("n1", "cloned", 3, 1, 2), ("n2", "not_found", None, None, None), ("n3", "skipped", None, None, None)
     ]
     assert tuple(outcome_counts(first).first()) == (1, 1, 1)
-    assert tuple(outcome_counts(second).first()) == (0, 2, 1)
+    assert tuple(store.table("CI", "REPORTS", "TOTALS").first()) == tuple(outcome_counts(second).first()) == (0, 2, 1)
     assert store.table("PROD", " OLD MARTS ", "SALES").count() == 3
 
 

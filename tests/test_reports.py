@@ -1,6 +1,8 @@
 import datetime as dt
 
+from helpers import data_dir
 from ledgerflow.operators.analytics import quarantine_trend
+from ledgerflow.plans import jobs
 from rows import raw_rows
 
 
@@ -34,3 +36,19 @@ def test_quarantine_trend_counts_reasons_per_monday_week(spark):
     assert abs(week["share"] - 0.4) < 1e-12
     # Repeated rows stay: both copies count.
     assert got[("bad_updated_at", dt.date(2024, 3, 4))]["rows"] == 2
+
+
+def test_schema_drift_lists_every_column(spark):
+    found = {tuple(r) for r in jobs.stored_mart_schema_drift(spark, data_dir("sf0.001")).collect()}
+    assert found == {
+        ("user_id", "string", "string", "kept"),
+        ("purchase_count", "int", "bigint", "retyped"),
+        ("refund_count", "int", "bigint", "retyped"),
+        ("gross_revenue", "double", "double", "kept"),
+        ("total_refunds", "double", "double", "kept"),
+        ("net_revenue", "double", "double", "kept"),
+        ("last_event_at", "timestamp_ntz", "timestamp_ntz", "kept"),
+        ("refreshed_at", None, "timestamp", "added"),
+        ("dbt_updated_at", "timestamp", None, "dropped"),
+        ("legacy_segment", "string", None, "dropped"),
+    }
