@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerflow.sources.store import remove_folder
+from ledgerflow.sources.store import folder_exists, remove_folder
 
 # A bucket should hold some hundred megabytes: a table of a hundred terabytes takes a few hundred thousand.
-BUCKETS = 32
+BUCKETS = 8
 LIST_SCHEMA = "bucket int, folder string"
 
 
@@ -69,9 +69,8 @@ class BucketedTable:
         """Version ``after``: ``rows`` in the ``changed`` buckets, all others as in version ``before``."""
         data = f"{self.root}/data-{uuid.uuid4().hex}"
         rows.withColumn("_bucket", self.bucket()).repartition("_bucket").write.partitionBy("_bucket").parquet(data)
-        filled = self.spark.read.schema("_bucket int").parquet(data).distinct().collect() if changed else []
         folders = {b: folder for b, folder in self.folders(before).items() if b not in changed}
-        folders |= {row["_bucket"]: f"{data}/_bucket={row['_bucket']}" for row in filled}
+        folders |= {b: f"{data}/_bucket={b}" for b in changed if folder_exists(self.spark, f"{data}/_bucket={b}")}
         listed = self.spark.createDataFrame(list(folders.items()), LIST_SCHEMA).coalesce(1)
         listed.write.mode("overwrite").parquet(self._list(after))
         self.lists[after] = folders

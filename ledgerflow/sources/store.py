@@ -35,10 +35,21 @@ def qualified(database: str, schema: str, name: str, warehouse: str = "") -> str
     return f"`{namespace(database, schema, warehouse)}`.`{identifier(name)}`"
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder on whatever storage it lies; only for folders that the caller made in this run."""
+def _storage(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, whichever it is, and the path for its calls."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    storage, folder = _storage(spark, path)
+    return storage.exists(folder)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; only for folders that the caller made in this run."""
+    storage, folder = _storage(spark, path)
+    storage.delete(folder, True)
 
 
 @dataclass(frozen=True)
