@@ -1,7 +1,8 @@
 import datetime as dt
 
-from ledgerflow.operators.analytics import refund_purchase_link, revenue_restatement
+from ledgerflow.operators.analytics import revenue_restatement
 from ledgerflow.operators.history import extend_history
+from ledgerflow.operators.running import refund_purchase_link
 from rows import raw_rows
 
 
