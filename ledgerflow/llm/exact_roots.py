@@ -9,7 +9,7 @@ after a shift count exactly how many roots lie beyond a point.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb, prod
+from math import comb
 
 import numpy as np
 import pandas as pd
