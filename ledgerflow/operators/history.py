@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.staging import dedupe_latest
+from ledgerflow.session import stored
 
 CONTENTS = ("event_type", "user_id", "amount", "status", "updated_at")
 
@@ -17,13 +18,19 @@ def extend_history(arrived: DataFrame, history: DataFrame | None = None) -> Data
     ``valid_to`` (NULL for the current version).  A row starts a version if
     its staged contents differ from the row before; a return to earlier
     contents is a new version.  Of rows that arrived at the same time, the one
-    that deduplication keeps counts.
+    that deduplication keeps counts.  Versions of events without new rows are
+    passed on as they are: few events have new ones, and Spark sends their ids
+    to the history instead of dealing the history by event.
     """
     rows = dedupe_latest(arrived, "ingested_at").select(
         "event_id", F.lit(None).cast("bigint").alias("version"), *CONTENTS, F.col("ingested_at").alias("valid_from")
     )
     if history is not None:
-        rows = rows.unionByName(history.where(F.col("valid_to").isNull()).drop("valid_to"))
+        rows = stored(rows, "arrived")
+        current, ids = F.col("valid_to").isNull(), rows.select("event_id")
+        untouched = history.where(~current).unionByName(history.where(current).join(ids, "event_id", "left_anti"))
+        continued = history.where(current).join(ids, "event_id", "left_semi")
+        rows = rows.unionByName(continued.drop("valid_to"))
     of_event = Window.partitionBy("event_id").orderBy("valid_from")
     contents = F.struct(*CONTENTS)
     first = F.coalesce(F.first("version").over(of_event), F.lit(1))
@@ -35,4 +42,4 @@ def extend_history(arrived: DataFrame, history: DataFrame | None = None) -> Data
         "valid_from",
         F.lead("valid_from").over(of_event).alias("valid_to"),
     )
-    return versions if history is None else history.where(F.col("valid_to").isNotNull()).unionByName(versions)
+    return versions if history is None else untouched.unionByName(versions)

@@ -3,6 +3,7 @@ import datetime as dt
 from ledgerflow.operators.analytics import revenue_restatement
 from ledgerflow.operators.history import extend_history
 from ledgerflow.operators.running import refund_purchase_link
+from ledgerflow.session import stored
 from rows import raw_rows
 
 
@@ -38,6 +39,16 @@ def test_history_is_the_same_over_any_number_of_runs(spark):
         assert sorted(map(str, extend_history(raw_rows(spark, VERSIONS[cut:]), first).collect())) == whole
 
 
+def test_events_without_new_rows_are_not_shuffled(spark, capsys):
+    first = stored(extend_history(raw_rows(spark, VERSIONS[:3])), "history")
+    capsys.readouterr()
+    extend_history(raw_rows(spark, VERSIONS[3:]), first).explain()
+    plan = capsys.readouterr().out
+    # Only the join that picks touched events feeds the shuffle by event; the history itself meets broadcast ids.
+    assert "LeftAnti, BuildRight" in plan and "LeftSemi, BuildRight" in plan and "SortMergeJoin" not in plan
+    assert plan.count("Exchange hashpartitioning(event_id") == 1
+
+
 def test_refunds_find_the_latest_purchase_before_them(spark):
     rows = [
         ("1", "purchase", "ada", "5", "completed", "2024-03-01 10:00:00"),
