@@ -27,9 +27,11 @@ def extend_history(arrived: DataFrame, history: DataFrame | None = None) -> Data
     )
     if history is not None:
         rows = stored(rows, "arrived")
-        current, ids = F.col("valid_to").isNull(), rows.select("event_id")
-        untouched = history.where(~current).unionByName(history.where(current).join(ids, "event_id", "left_anti"))
-        continued = history.where(current).join(ids, "event_id", "left_semi")
+        closed, current = history.where(F.col("valid_to").isNotNull()), history.where(F.col("valid_to").isNull())
+        # Most new rows are of new events, so only ids are compared to find the few that continue a version.
+        ids = stored(current.select("event_id").join(rows.select("event_id"), "event_id", "left_semi"), "continued")
+        untouched = closed.unionByName(current.join(ids, "event_id", "left_anti"))
+        continued = current.join(ids, "event_id", "left_semi")
         rows = rows.unionByName(continued.drop("valid_to"))
     of_event = Window.partitionBy("event_id").orderBy("valid_from")
     contents = F.struct(*CONTENTS)

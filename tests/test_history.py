@@ -73,3 +73,16 @@ def test_restatement_shows_corrections_only_from_the_next_month_start_on(spark):
     ]
     got = sorted((r.as_of.month, r.purchase_count, r.refund_count, r.net_revenue, r.net_change) for r in revenue_restatement(raw_rows(spark, rows)).collect())
     assert got == [(4, 1, 0, 5.0, 5.0), (5, 1, 1, 4.0, -1.0), (6, 1, 1, 6.5, 2.5), (7, 0, 1, -1.0, -7.5)]
+
+
+def test_many_new_events_do_not_make_the_history_shuffle(spark, capsys):
+    first = stored(extend_history(raw_rows(spark, VERSIONS[:3])), "history")
+    new = [(str(i), "purchase", f"u{i}", str(i), "completed", "2024-05-01 00:00:00", _at(5, 4)) for i in range(10, 3000)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4000")
+    try:
+        capsys.readouterr()
+        extend_history(raw_rows(spark, VERSIONS[3:] + new), first).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in capsys.readouterr().out
