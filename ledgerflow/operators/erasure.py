@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.parsing import normalized
 from ledgerflow.operators.sandbox import Relation
+from ledgerflow.session import stored
 from ledgerflow.sources.store import TableStore
 
 REPORT_SCHEMA = "table_name string, rows_before bigint, rows_erased bigint, rows_after bigint"
@@ -23,6 +24,8 @@ def erase_users(store: TableStore, tables: Mapping[str, Relation], requests: Dat
     the versions before it that ``store`` has written are removed.
     """
     asked = requests.where(F.col("user_id").isNotNull()).select(normalized("user_id").alias("_asked")).distinct()
+    # Stored, so that Spark knows how few they are and sends them to the tables instead of dealing the tables by user.
+    asked = stored(asked, "asked")
     report = []
     for label, at in tables.items():
         name = (at.database, at.schema, at.name)

@@ -22,3 +22,20 @@ def test_all_spellings_go_and_nothing_else(spark):
     assert store.table("db", "stored", "people").columns == ["note", "user_id"]
     assert len(glob.glob(f"{root.removeprefix('file:')}/*/events/v-*")) == 1
     assert {tuple(r)[2] for r in erase_users(store, tables, requests).collect()} == {0}
+
+
+def test_few_requests_from_a_large_table_do_not_shuffle_the_stored_ones(spark, capsys):
+    class Explained(TableStore):
+        def publish_table(self, df, *name):
+            df.explain()
+            return super().publish_table(df, *name)
+
+    root = run_folder(spark, "erasure-plan")
+    store = Explained(spark, root, warehouse="e" + root.rsplit("-", 1)[-1])
+    # Larger than what Spark broadcasts, so that only the size of the requests can decide.
+    store.publish_table(spark.range(3_000_000).selectExpr("concat('u', id) AS user_id", "uuid() AS note"), "db", "stored", "events")
+    requests = spark.range(3_000_000).where("id < 2").selectExpr("concat('u', id) AS user_id")
+    capsys.readouterr()
+    report = erase_users(store, {"events": Relation("db", "stored", "events")}, requests)
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert [tuple(row) for row in report.collect()] == [("events", 3_000_000, 2, 2_999_998)]
