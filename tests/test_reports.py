@@ -1,7 +1,7 @@
 import datetime as dt
 
 from helpers import data_dir
-from ledgerflow.operators.analytics import quarantine_trend
+from ledgerflow.operators.analytics import quarantine_trend, user_revenue_as_of
 from ledgerflow.plans import jobs
 from rows import raw_rows
 
@@ -52,3 +52,21 @@ def test_schema_drift_lists_every_column(spark):
         ("dbt_updated_at", "timestamp", None, "dropped"),
         ("legacy_segment", "string", None, "dropped"),
     }
+
+
+def test_revenue_at_month_starts_is_not_grouped_again_for_each_point(spark, capsys):
+    rows = [
+        ("1", "purchase", "ada", "5", "completed", "2023-11-01 00:00:00"),
+        ("2", "refund", "ada", "1", "completed", "2023-12-31 00:00:00"),
+        ("3", "purchase", "ada", "2", "completed", "2024-11-30 23:59:59"),
+        ("4", "purchase", None, None, "completed", "2024-12-01 00:00:00"),
+    ]
+    found = user_revenue_as_of(raw_rows(spark, rows))
+    got = {(str(r.as_of_date), r.user_id): (r.purchase_count, r.refund_count, r.net_revenue) for r in found.collect()}
+    months = [f"2024-{month:02}-01" for month in range(2, 13)]
+    want = {(month, "ada"): (1, 1, 4.0) for month in months[:-1]}
+    assert got == want | {("2024-12-01", "ada"): (2, 1, 6.0), ("2025-01-01", "ada"): (2, 1, 6.0), ("2025-01-01", None): (1, 0, None)}
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out.rsplit("Initial Plan", 1)[-1]
+    assert plan.index("Generate") < plan.index("HashAggregate")
